@@ -77,3 +77,17 @@ def reviewed_inner_join(transactions: DataFrame, reviews: DataFrame) -> DataFram
     busy payment does not pin one task.
     """
     return transactions.join(reviews.where(F.col(KEY).isNotNull()), KEY, "inner")
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL equals NULL (a NULL merchant is a group too)."""
+    keys = list(keys)
+    renamed = right.select(
+        *[F.col(k).alias(f"_r_{k}") for k in keys], *[F.col(c) for c in right.columns if c not in keys]
+    )
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    out = left.join(renamed, cond, how)
+    return out if how in ("left_semi", "left_anti") else out.drop(*[f"_r_{k}" for k in keys])
