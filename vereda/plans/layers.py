@@ -58,8 +58,11 @@ SILVER_REVIEWED_COLUMNS = (
 # ---------------------------------------------------------------- transforms
 
 
-def silver_all_transactions_rows(transactions: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Silver rows of the all-transactions profile (one per matching review, or one)."""
+def silver_all_transactions_rows(transactions: DataFrame, reviews: DataFrame, carry=()) -> DataFrame:
+    """Silver rows of the all-transactions profile (one per matching review, or one).
+
+    ``carry`` names extra transaction columns to keep after the Silver columns.
+    """
     tx = transactions.where(F.col("account_id").isNotNull()).select(
         "transaction_id",
         "account_id",
@@ -67,8 +70,9 @@ def silver_all_transactions_rows(transactions: DataFrame, reviews: DataFrame) ->
         "transaction_type",
         "transaction_date",
         "merchant_name",
+        *carry,
     )
-    return labeled_left_join(tx, reviews).select(*SILVER_ALL_COLUMNS)
+    return labeled_left_join(tx, reviews).select(*SILVER_ALL_COLUMNS, *carry)
 
 
 def silver_reviewed_only_rows(transactions: DataFrame, reviews: DataFrame) -> DataFrame:
