@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from vereda import schemas
 from vereda.functions.amounts import clamp_negative
 from vereda.functions.sentiment import (
+    lexicon_label,
     lexicon_sql_body,
     register_sentiment_functions,
     rules_label,
@@ -58,10 +59,13 @@ SILVER_REVIEWED_COLUMNS = (
 # ---------------------------------------------------------------- transforms
 
 
-def silver_all_transactions_rows(transactions: DataFrame, reviews: DataFrame, carry=()) -> DataFrame:
+def silver_all_transactions_rows(
+    transactions: DataFrame, reviews: DataFrame, carry=(), labeler=lexicon_label
+) -> DataFrame:
     """Silver rows of the all-transactions profile (one per matching review, or one).
 
-    ``carry`` names extra transaction columns to keep after the Silver columns.
+    ``carry`` names extra transaction columns to keep after the Silver columns;
+    ``labeler`` maps a review's text column to its label (keyword lexicon by default).
     """
     tx = transactions.where(F.col("account_id").isNotNull()).select(
         "transaction_id",
@@ -72,7 +76,7 @@ def silver_all_transactions_rows(transactions: DataFrame, reviews: DataFrame, ca
         "merchant_name",
         *carry,
     )
-    return labeled_left_join(tx, reviews).select(*SILVER_ALL_COLUMNS, *carry)
+    return labeled_left_join(tx, reviews, labeler).select(*SILVER_ALL_COLUMNS, *carry)
 
 
 def silver_reviewed_only_rows(transactions: DataFrame, reviews: DataFrame) -> DataFrame:
