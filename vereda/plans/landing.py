@@ -262,3 +262,41 @@ def database_run_end_to_end(spark: SparkSession, base_dir: str) -> DataFrame:
     store = ParquetStore(run_dir(spark, "database-run"))
     gold = database_run(spark, tables.raw_csv_lines(spark, base_dir), store)
     return gold if gold is not None else spark.createDataFrame([], schemas.GOLD_DDL)
+
+
+# ---------------------------------------------------------------- raw landing
+
+
+def land_raw(df: DataFrame, root: str, table_name: str, columns) -> None:
+    """Write a table's rows as header CSV under ``<root>/<table>/year=/month=/day=`` of the run date.
+
+    The run date is the landing day.  Dynamic partition overwrite replaces
+    only the dates present in ``df``, so rerunning one run date leaves the
+    other dates untouched.
+    """
+    day = F.to_date("landed_at")
+    dated = df.select(
+        *columns,
+        F.date_format(day, "yyyy").alias("year"),
+        F.date_format(day, "MM").alias("month"),
+        F.date_format(day, "dd").alias("day"),
+    )
+    files.write_dated(dated, f"{root}/{table_name}")
+
+
+def landed_counts(spark: SparkSession, root: str, table_name: str, ddl: str) -> DataFrame:
+    """Read a landed table back (header CSV, partition folders) and count rows per run date."""
+    back = files.read_csv_typed(spark, f"{root}/{table_name}", ddl + ", year INT, month INT, day INT")
+    return back.groupBy("year", "month", "day").agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(table_name).alias("table_name"), "year", "month", "day", "rows"
+    )
+
+
+def raw_landing_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land both tables as dated header CSV and report the rows read back per table and date."""
+    root = run_dir(spark, "raw-landing")
+    land_raw(tables.transactions(spark, base_dir), root, "bank_transactions", schemas.TRANSACTIONS_COLUMNS)
+    land_raw(tables.reviews(spark, base_dir), root, "reviews", schemas.REVIEWS_COLUMNS)
+    return landed_counts(spark, root, "bank_transactions", schemas.TRANSACTIONS_DDL).unionByName(
+        landed_counts(spark, root, "reviews", schemas.REVIEWS_DDL)
+    )

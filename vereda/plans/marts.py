@@ -226,3 +226,13 @@ silver AS (
   WHERE t.account_id IS NOT NULL)
 SELECT merchant_name, {MART_MEASURES_SQL} FROM silver GROUP BY merchant_name
 """
+
+MERCHANT_AMOUNT_DECIMAL_TOTALS_SQL = f"""
+SELECT merchant_name, count(*) AS total_transactions,
+       count(*) FILTER (WHERE transaction_amount IS NOT NULL AND NOT isnan(transaction_amount)) AS amount_rows,
+       count(*) FILTER (WHERE isnan(transaction_amount)) AS nan_rows,
+       CAST(sum(round(CAST(CAST(transaction_amount AS VARCHAR) AS DECIMAL(38,10)), 2))
+            FILTER (WHERE NOT isnan(transaction_amount)) AS DECIMAL(38,2)) AS total_amount
+FROM ({SILVER_ALL_TRANSACTIONS_SQL}) AS silver
+GROUP BY merchant_name
+"""

@@ -1,9 +1,12 @@
 """Approximate per-merchant statistics with bounded state per group.
 
-``approx_count_distinct`` is a HyperLogLog++ sketch and ``percentile_approx``
-a Greenwald-Khanna summary: each group keeps a fixed-size sketch however many
-rows it has, and partial sketches merge before the shuffle, so a merchant
-holding a large share of the rows costs no more memory than a small one.
+Distinct counts use the DataSketches HLL sketch (``hll_sketch_agg``), which
+keeps small sets as an exact list of hash coupons and switches to HLL
+registers past that, so small merchants are counted exactly and large ones
+within about 1%.  Quantiles use ``percentile_approx`` (a Greenwald-Khanna
+summary).  Each group keeps a fixed-size sketch however many rows it has, and
+partial sketches merge before the shuffle, so a merchant holding a large
+share of the rows costs no more memory than a small one.
 """
 
 from __future__ import annotations
@@ -13,8 +16,8 @@ from pyspark.sql import functions as F
 
 from vereda.sources import tables
 
-# Relative standard deviation of the distinct-count sketch (about 1%).
-DISTINCT_RSD = 0.01
+# log2 of the HLL register count: 2**14 registers, about 0.8% relative standard error.
+HLL_LG_K = 14
 # Quantile summary accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -24,7 +27,7 @@ def approx_distinct_accounts_per_merchant(spark: SparkSession, base_dir: str) ->
         tables.transactions(spark, base_dir)
         .groupBy("merchant_name")
         .agg(
-            F.approx_count_distinct("account_id", rsd=DISTINCT_RSD).cast("double").alias("approx_accounts"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("account_id", HLL_LG_K)).cast("double").alias("approx_accounts"),
             F.count(F.lit(1)).alias("rows"),
         )
     )
