@@ -8,14 +8,13 @@ when a quoted field holds a line break, so records are rebuilt first:
    earlier lines of its file is even (it does not begin inside a quoted field);
    that running count is a prefix sum per file, computed in two levels (per
    block of lines, then across blocks) so no file is ever handled by one task;
-3. blank lines outside quotes are dropped; single-line records (the vast
-   majority) pass straight through, and only lines of multi-line records are
-   grouped by their record's first line and joined with ``\\n``;
+3. blank lines outside quotes are dropped and the lines of each record are
+   grouped by the record's first line and joined with ``\\n``;
 4. records are split on commas outside quotes and quoted fields are unquoted,
    all with built-in string and array functions.
 
-The first record of every file is its header; fields bind to columns by the
-header's names, so files may order their columns differently.
+Line 1 of every file is its header; fields bind to columns by the header's
+names, so files may order their columns differently.
 """
 
 from __future__ import annotations
@@ -94,23 +93,19 @@ def records(raw_lines: DataFrame) -> DataFrame:
     """Rebuild CSV records: ``(file_path, line_no, record)``, line_no of the record's first line.
 
     Blank lines outside quotes are skipped; a record that ends inside an
-    unclosed quote runs to the end of its file.
+    unclosed quote runs to the end of its file.  One aggregate joins the lines
+    of each record in line order (almost all records are a single line).
     """
     lines = _record_starts(_prefix_by_file(clean_lines(raw_lines)))
-    start = F.col("line_no") == F.col("record_line")
-    blank = start & (F.col("line") == "")
-    lines = lines.where(~blank)
-    single = lines.where(start & (F.col("q_after") % 2 == 0)).select("file_path", "line_no", F.col("line").alias("record"))
-    multi_lines = lines.where(~(start & (F.col("q_after") % 2 == 0)))
-    multi = multi_lines.groupBy("file_path", "record_line").agg(
+    blank = (F.col("line_no") == F.col("record_line")) & (F.col("line") == "")
+    grouped = lines.where(~blank).groupBy("file_path", "record_line").agg(
         F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_parts")
     )
-    multi = multi.select(
+    return grouped.select(
         "file_path",
         F.col("record_line").alias("line_no"),
         F.array_join(F.transform("_parts", lambda p: p["line"]), "\n").alias("record"),
     )
-    return single.unionByName(multi)
 
 
 def unquote(field: Column) -> Column:
@@ -125,24 +120,20 @@ def split_fields(record: Column) -> Column:
     return F.transform(F.split(record, FIELD_SPLIT, -1), unquote)
 
 
+def headers(raw_lines: DataFrame) -> DataFrame:
+    """The header of every file: its line 1, cleaned and split (one small row per file)."""
+    first = clean_lines(raw_lines.where(F.col("line_no") == 1))
+    return first.select("file_path", split_fields(F.col("line")).alias("header"))
+
+
 def parsed_records(raw_lines: DataFrame) -> DataFrame:
-    """Records with their fields and their file's header: one row per data record.
+    """Data records with their fields and their file's header: one row per record after line 1.
 
-    Columns: file_path, line_no, record, fields, header.
+    Columns: file_path, line_no, record, fields, header.  The header table has
+    one row per file, so adaptive execution broadcasts it once sizes are known.
     """
-    recs = records(raw_lines).withColumn("fields", split_fields(F.col("record")))
-    first = recs.groupBy("file_path").agg(F.min("line_no").alias("_hl"))
-    headers = (
-        recs.join(first, "file_path")
-        .where(F.col("line_no") == F.col("_hl"))
-        .select("file_path", F.col("fields").alias("header"), F.col("_hl"))
-    )
-    # One row per file, so adaptive execution can broadcast it once sizes are known.
-    return (
-        recs.join(headers, "file_path")
-        .where(F.col("line_no") != F.col("_hl"))
-        .drop("_hl")
-    )
+    recs = records(raw_lines).where(F.col("line_no") != 1).withColumn("fields", split_fields(F.col("record")))
+    return recs.join(headers(raw_lines), "file_path")
 
 
 def field(name: str) -> Column:

@@ -5,9 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Repartition an under-split scan across all task slots.
+
+    A small table stored as one file with one row group is scanned by a single
+    task, and every expression fused into that stage (labeling, parsing) then
+    runs on one core.  When a scan yields fewer partitions than the default
+    parallelism it is spread round-robin; a large table already has at least
+    that many splits and is returned unchanged, so no shuffle is added at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read ``<base_dir>/<name>.parquet``; Catalyst prunes columns and pushes filters."""
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet"))
 
 
 def transactions(spark: SparkSession, base_dir: str) -> DataFrame:
