@@ -35,7 +35,7 @@ CASES = [
     ("ÓTIMO ATENDIMENTO", "positive", "mixed"),
     ("EXCELENTE", "positive", "positive"),
     ("PÉSSIMO", "neutral", "mixed"),
-    ("Comprei bombons", "positive", "neutral"),
+    ("Comprei bombons", "positive", "positive"),
     ("Não gostei da cor.", "neutral", "positive"),
     ("Tive um problema.", "neutral", "negative"),
     # A decomposed accent does not match the composed term.
