@@ -238,10 +238,10 @@ def file_run(spark: SparkSession, raw_lines: DataFrame, out: str) -> DataFrame |
     rv = csv_lines.parsed_records(csv_lines.lines_of_kind(raw_lines, csv_lines.REVIEWS)).select(
         *csv_lines.review_columns()
     )
-    silver = layers.run_silver_all_transactions(spark, tx, rv, f"{out}/silver")
-    if silver is None:
+    done = layers.run_silver_all_transactions(spark, tx, rv, f"{out}/silver")
+    if done is None:
         return None
-    return layers.run_gold_parquet(spark, f"{out}/silver", f"{out}/gold")
+    return layers.run_gold_parquet(spark, f"{out}/silver", f"{out}/gold", silver_rows=done[1])
 
 
 def file_run_end_to_end(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vereda import schemas
@@ -107,26 +107,35 @@ def _empty(spark: SparkSession, ddl: str) -> DataFrame:
 
 def run_silver_all_transactions(
     spark: SparkSession, transactions: DataFrame, reviews: DataFrame, silver_path: str
-) -> DataFrame | None:
+) -> tuple[DataFrame, int] | None:
     """Build all-transactions Silver and replace the Parquet dataset at ``silver_path``.
 
-    Returns the stored rows, or None (after reporting it) when the transaction
-    input is empty and the stage is skipped, leaving older output in place.
-    The lexicon labeler is also registered as the SQL function
+    Returns the stored rows and their count (observed during the write, so no
+    extra pass), or None (after reporting it) when the transaction input is
+    empty and the stage is skipped, leaving older output in place.  The
+    lexicon labeler is also registered as the SQL function
     ``sentiment_analyzer`` so the same labels are available to SQL users.
     """
     register_sentiment_functions(spark)
     if transactions.isEmpty():
         log.warning("silver all_transactions skipped: no transactions in input")
         return None
-    files.write_parquet(silver_all_transactions_rows(transactions, reviews), silver_path)
-    return spark.read.parquet(silver_path)
+    written = Observation("silver_rows")
+    rows = silver_all_transactions_rows(transactions, reviews).observe(written, F.count(F.lit(1)).alias("rows"))
+    files.write_parquet(rows, silver_path)
+    return spark.read.parquet(silver_path), written.get["rows"]
+
 
+def run_gold_parquet(
+    spark: SparkSession, silver_path: str, gold_path: str, silver_rows: int | None = None
+) -> DataFrame | None:
+    """Aggregate the Silver Parquet dataset into the merchant mart and replace ``gold_path``.
 
-def run_gold_parquet(spark: SparkSession, silver_path: str, gold_path: str) -> DataFrame | None:
-    """Aggregate the Silver Parquet dataset into the merchant mart and replace ``gold_path``."""
+    ``silver_rows`` is the Silver row count when the caller knows it; otherwise
+    emptiness is checked with a short scan.
+    """
     silver = spark.read.parquet(silver_path)
-    if silver.isEmpty():
+    if silver_rows == 0 or (silver_rows is None and silver.isEmpty()):
         log.warning("gold mart skipped: Silver at %s has no rows", silver_path)
         return None
     files.write_parquet(gold_rows(silver), gold_path)
@@ -160,21 +169,21 @@ def run_gold_store(spark: SparkSession, store: TableStore) -> DataFrame | None:
 def silver_all_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     """All-transactions Silver rows, written as Parquet and read back."""
     out = run_dir(spark, "silver-all")
-    df = run_silver_all_transactions(
+    done = run_silver_all_transactions(
         spark, tables.transactions(spark, base_dir), tables.reviews(spark, base_dir), f"{out}/silver"
     )
-    return df if df is not None else _empty(spark, schemas.SILVER_ALL_DDL)
+    return done[0] if done is not None else _empty(spark, schemas.SILVER_ALL_DDL)
 
 
 def merchant_sentiment_mart(spark: SparkSession, base_dir: str) -> DataFrame:
     """The all-transactions merchant mart: Silver and Gold stored as Parquet."""
     out = run_dir(spark, "mart-all")
-    silver = run_silver_all_transactions(
+    done = run_silver_all_transactions(
         spark, tables.transactions(spark, base_dir), tables.reviews(spark, base_dir), f"{out}/silver"
     )
-    if silver is None:
+    if done is None:
         return _empty(spark, schemas.GOLD_DDL)
-    gold = run_gold_parquet(spark, f"{out}/silver", f"{out}/gold")
+    gold = run_gold_parquet(spark, f"{out}/silver", f"{out}/gold", silver_rows=done[1])
     return gold if gold is not None else _empty(spark, schemas.GOLD_DDL)
 
 
