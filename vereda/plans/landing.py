@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from vereda import schemas
 from vereda.plans import layers
 from vereda.plans.quality import orphan_reviews
-from vereda.session import run_dir
+from vereda.session import run_dir, shared_dir
 from vereda.sources import csv_lines, files, tables
 from vereda.sources.store import ParquetStore, TableStore
 
@@ -222,7 +222,10 @@ def file_run(spark: SparkSession, raw_lines: DataFrame, out: str) -> DataFrame |
     always a plain dot-decimal number or NULL.  Returns None, after reporting
     it, when the landing holds no transaction records.
     """
-    tx_parsed = csv_lines.parsed_records(csv_lines.lines_of_kind(raw_lines, csv_lines.TRANSACTIONS))
+    # The parsed records feed the emptiness check, header names, type inference
+    # and the Silver write; a reliable checkpoint in the shared folder parses once.
+    shared_dir(spark)
+    tx_parsed = csv_lines.parsed_records(csv_lines.lines_of_kind(raw_lines, csv_lines.TRANSACTIONS)).checkpoint()
     if tx_parsed.isEmpty():
         log.warning("file run skipped: no landed transaction records")
         return None
