@@ -146,8 +146,8 @@ def inject_blank_text(df: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
 def inject_orphan_keys(reviews: DataFrame, transactions: DataFrame, k: int = 3, seed: int = 0) -> DataFrame:
     """Point k reviews at distinct transaction ids that no transaction has.
 
-    New keys carry a prefix outside the id format plus the row's draw; a check
-    against the transactions guarantees none exists there.
+    New keys carry a prefix outside the id format, the seed and a rank among the
+    picked rows; a check against the transactions guarantees none exists there.
     """
     marked = pick_mask(reviews, k, seed, "orphan_key").withColumn(
         "_h", draw(seed, "orphan_key:id", *_row_cols(reviews))
