@@ -14,6 +14,7 @@ CASES = [
     (marts.merchant_review_coverage, marts.MERCHANT_REVIEW_COVERAGE_SQL),
     (marts.merchant_sentiment_mart_current, marts.MERCHANT_SENTIMENT_MART_CURRENT_SQL),
     (marts.merchant_amount_decimal_totals, marts.MERCHANT_AMOUNT_DECIMAL_TOTALS_SQL),
+    (marts.merchant_weekly_sentiment_trend, marts.MERCHANT_WEEKLY_SENTIMENT_TREND_SQL),
     (quality.check_primary_key, quality.CHECK_PRIMARY_KEY_SQL),
     (quality.check_foreign_key, quality.CHECK_FOREIGN_KEY_SQL),
     (quality.check_column_limits, quality.CHECK_COLUMN_LIMITS_SQL),

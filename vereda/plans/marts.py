@@ -161,6 +161,36 @@ def sampled_merchant_sentiment_estimate(
     )
 
 
+def merchant_weekly_sentiment_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per merchant and week of the transaction: reviewed rows and their negative and mixed shares.
+
+    Reviewed rows are the inner join of transactions (non-NULL account) with
+    their reviews, labeled by the keyword lexicon; weeks start on Monday.  A
+    sudden rise of the negative share flags a merchant for follow-up.  Reviews
+    are reduced to label counts per transaction before the join.
+    """
+    tx = tables.transactions(spark, base_dir).where(F.col("account_id").isNotNull())
+    counts = review_label_counts(tables.reviews(spark, base_dir))
+    week = F.to_date(F.date_trunc("week", F.col("transaction_date"))).alias("week_start")
+    per = (
+        tx.select("transaction_id", "merchant_name", week)
+        .join(counts, "transaction_id")
+        .groupBy("merchant_name", "week_start")
+        .agg(
+            F.sum("review_rows").alias("reviewed_rows"),
+            F.sum(F.when(F.col("review_sentiment") == NEGATIVE, F.col("review_rows")).otherwise(0)).alias("_neg"),
+            F.sum(F.when(F.col("review_sentiment") == "mixed", F.col("review_rows")).otherwise(0)).alias("_mix"),
+        )
+    )
+    return per.select(
+        "merchant_name",
+        "week_start",
+        F.col("reviewed_rows").cast("long").alias("reviewed_rows"),
+        (F.col("_neg") / F.col("reviewed_rows")).alias("negative_share"),
+        (F.col("_mix") / F.col("reviewed_rows")).alias("mixed_share"),
+    )
+
+
 # ---------------------------------------------------------------- reference SQL
 
 MERCHANT_DAILY_SENTIMENT_SQL = f"""
@@ -236,3 +266,14 @@ SELECT merchant_name, count(*) AS total_transactions,
 FROM ({SILVER_ALL_TRANSACTIONS_SQL}) AS silver
 GROUP BY merchant_name
 """
+
+MERCHANT_WEEKLY_SENTIMENT_TREND_SQL = f"""
+SELECT merchant_name, CAST(date_trunc('week', transaction_date) AS DATE) AS week_start,
+       count(*) AS reviewed_rows,
+       (count(*) FILTER (WHERE label = 'negative')) / count(*) AS negative_share,
+       (count(*) FILTER (WHERE label = 'mixed')) / count(*) AS mixed_share
+FROM (SELECT t.merchant_name, t.transaction_date, {lexicon_sql_body('r.review_text')} AS label
+      FROM bank_transactions t JOIN reviews r ON t.transaction_id = r.transaction_id
+      WHERE t.account_id IS NOT NULL)
+GROUP BY 1, 2
+"""
