@@ -86,7 +86,8 @@ def slots(targets: DataFrame, block_words: int, shards: int, seed: int) -> DataF
     )
     runs = sources.where("slots > 0").withColumn("run", F.explode(F.sequence(F.lit(0), (F.col("slots") - 1).cast("long"), F.lit(RUN))))
     last = F.least(F.col("run") + RUN, F.col("slots")) - 1
-    rows = runs.repartition("source", "run").withColumn("slot", F.explode(F.sequence("run", last)))
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = runs.repartition(tasks, "source", "run").withColumn("slot", F.explode(F.sequence("run", last)))
     chosen = F.xxhash64(F.lit(seed), F.col("source"))
     return rows.select(
         "source",
@@ -116,7 +117,7 @@ def taken_words(docs: DataFrame, share: float = 1.5, block_words: int = BLOCK_WO
     cut = cut.withColumn("first", F.greatest(start, F.col("block") * block_words) - start)
     cut = cut.withColumn("last", F.least(end, (F.col("block") + 1) * block_words) - 1 - start)
     drawn = slots(targets, block_words, shards, seed).select(F.col("source").alias("s"), F.col("block").alias("b"), "turn", "shard")
-    cut = cut.join(drawn, cut.source.eqNullSafe(drawn.s) & (cut.block == drawn.b), "left")
+    cut = cut.join(drawn.hint("merge"), cut.source.eqNullSafe(drawn.s) & (cut.block == drawn.b), "left")
     piece = F.when(F.col("turn").isNotNull(), F.struct("turn", "first", "last", "shard"))
     each = cut.groupBy("source", "part", "nth").agg(
         F.first("doc_id").alias("doc_id"),
