@@ -10,15 +10,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from vereda.llm.texts import once, stored, word_hashes
 from vereda.sources.tables import read_table
 
 RUN_WORDS = 5
-#: Documents in descending order of their ids, within a range of ids.
-ORDER = Window.partitionBy("part").orderBy("guest", F.desc("doc_id"), "text")
 
 
 def with_anchors(docs: DataFrame, text: str, to: str) -> DataFrame:
@@ -68,12 +66,17 @@ def id_range(docs: DataFrame) -> Column:
     return F.when(F.col("doc_id").isNotNull(), F.aggregate(jumps, F.lit(0), jump))
 
 
+def down_the_ids() -> WindowSpec:
+    """Documents in descending order of their ids, within a range of ids."""
+    return Window.partitionBy("part").orderBy("guest", F.desc("doc_id"), "text")
+
+
 def with_next_text(docs: DataFrame) -> DataFrame:
     """Add ``next_text``, the text of the next document in descending order of ``doc_id``, to id and text.
 
     The first document follows the last.  Null ids come last; rows with the same
-    id are ordered by their texts.  The result also has ``part``, ``guest`` and
-    the rows' order in ``ORDER``: a range of ids ends with the first document of
+    id are ordered by their texts.  The result also has the
+    columns of ``down_the_ids``: a range of ids ends with the first document of
     the range that follows it, as a guest, so that every range is read alone.
     """
     rows = docs.select("doc_id", "text", F.coalesce(id_range(docs), F.lit(-1)).alias("part"))
@@ -83,7 +86,7 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     heads = stored(heads.select("head", before.alias("to")), "range-heads")
     guests = rows.join(heads, rows.doc_id.eqNullSafe(heads["head"])).select("doc_id", "text", F.col("to").alias("part"))
     rows = rows.withColumn("guest", F.lit(False)).unionByName(guests.withColumn("guest", F.lit(True)))
-    return rows.withColumn("next_text", F.lead("text").over(ORDER))
+    return rows.withColumn("next_text", F.lead("text").over(down_the_ids()))
 
 
 def fingerprinted(docs: DataFrame) -> DataFrame:
@@ -98,7 +101,7 @@ def fingerprinted(docs: DataFrame) -> DataFrame:
     rows = with_next_text(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
     half = F.floor(F.char_length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.char_length("text") - half), F.substring("next_text", F.lit(1), half))
-    rows = with_anchors(rows, "text", "anchors").withColumn("next_anchors", F.lead("anchors").over(ORDER))
+    rows = with_anchors(rows, "text", "anchors").withColumn("next_anchors", F.lead("anchors").over(down_the_ids()))
     rows = rows.where("NOT guest").withColumn("edited", edited)
     return with_anchors(rows, "edited", "edited_anchors").drop("part", "guest", "next_text")
 

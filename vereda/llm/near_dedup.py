@@ -27,7 +27,7 @@ COMMON = 0.01
 #: Random draws for each pick; a run uses those that its hash names.
 DRAWS = 1 << 12
 #: Runs of a text that are weighed at a time.
-SLICE = 1 << 14
+SLICE = 1 << 10
 
 
 def shingles(hashes: np.ndarray) -> np.ndarray:
@@ -83,35 +83,36 @@ class Sampler:
         """For each seed a hash of the picked run and its quantised weight."""
         best = np.full(len(self.odd), np.inf, np.float32)
         found = np.zeros(len(self.odd), np.uint64)
-        logs = np.log(weights).astype(np.float32)
+        each = np.arange(len(self.odd))
         for plain in (True, False):
             chosen = np.flatnonzero((weights == 1.0) == plain)
             for at in range(0, len(chosen), SLICE):
-                some = chosen[at : at + SLICE]
-                for k, odd in enumerate(self.odd):
-                    draw = ((runs[some] * odd) >> np.uint64(52)).astype(np.int64)
-                    if plain:
-                        value, level = self.plain[k][draw], None
-                    else:
-                        r, beta = self.r[k][draw], self.beta[k][draw]
-                        level = np.floor(logs[some] / r + beta)
-                        value = self.log_c[k][draw] - r * (level - beta + 1)
-                    # runs are sorted, so equal values go to the smallest hash
-                    i = int(value.argmin())
-                    mark = runs[some[i]] ^ np.uint64(0 if plain else (int(level[i]) * 0x9E3779B97F4A7C15) % 2**64)
-                    if value[i] < best[k] or (value[i] == best[k] and mark < found[k]):
-                        best[k], found[k] = value[i], mark
+                some = runs[chosen[at : at + SLICE]]
+                draw = ((some[:, None] * self.odd) >> np.uint64(52)).astype(np.int64) + each * DRAWS
+                if plain:
+                    value = self.plain.take(draw)
+                else:
+                    r, beta = self.r.take(draw), self.beta.take(draw)
+                    level = np.floor(np.log(weights[chosen[at : at + SLICE], None]) / r + beta)
+                    value = self.log_c.take(draw) - r * (level - beta + 1)
+                # runs are sorted, so equal values go to the smallest hash
+                i = value.argmin(axis=0)
+                value, mark = value[i, each], some[i]
+                if not plain:
+                    mark = mark ^ (level[i, each].astype(np.int64).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+                better = (value < best) | ((value == best) & (mark < found))
+                best, found = np.where(better, value, best), np.where(better, mark, found)
         return found
 
 
-def common_runs(texts: DataFrame) -> Weights:
-    """Document frequencies of the runs that at least a share ``COMMON`` of the rows of ``texts`` (``hashes``) hold.
+def common_runs(texts: DataFrame, rows: int) -> Weights:
+    """Document frequencies of the runs that at least a share ``COMMON`` of all ``rows`` of ``texts`` (``hashes``) hold.
 
     All five words of such a run are as common themselves.  So words are counted
     first, and then only the runs made of common words.  Both lists are bounded:
     they can't be longer than a text's distinct words, or runs, over ``COMMON``.
     """
-    least = max(2.0, COMMON * texts.count())
+    least = max(2.0, COMMON * rows)
 
     def frequent(items: DataFrame) -> dict[int, int]:
         return {r[0]: r[1] for r in items.groupBy("item").count().where(F.col("count") >= least).collect()}
@@ -134,7 +135,7 @@ def common_runs(texts: DataFrame) -> Weights:
     counts = frequent(texts.select(F.explode(candidates("hashes")).alias("item"))) if len(known) else {}
     runs = np.array(list(counts), np.int64).astype(np.uint64)
     order = np.argsort(runs)
-    return Weights(runs[order], (np.array(list(counts.values()), float) / max(1, texts.count()))[order])
+    return Weights(runs[order], (np.array(list(counts.values()), float) / max(1, rows))[order])
 
 
 def classes(links: DataFrame) -> DataFrame:
@@ -174,7 +175,7 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     key = row_key(F.col("doc_id"), F.col("text"))
     found = F.transform(words(F.lower("text")), lambda w: F.xxhash64(w))
     texts = once(docs.select("doc_id", key.alias("row_key"), "text"), hashes=found).select("doc_id", "row_key", "hashes")
-    weights = common_runs(texts)
+    weights = common_runs(texts, docs.count())
     sampler = Sampler(BANDS * PICKS)
 
     @F.arrow_udf("array<bigint>")

@@ -77,16 +77,25 @@ def summed(rows: np.ndarray, keys: tuple[str, ...]) -> np.ndarray:
     return out
 
 
+def packed(rows: np.ndarray) -> bytes:
+    """Rows as bytes, column by column, which compresses well: most counts are alike."""
+    return b"".join(rows[name].tobytes() for name in rows.dtype.names)
+
+
 def dealt(rows: np.ndarray, shard: np.ndarray) -> pa.RecordBatch:
     """One row for each shard that has some of ``rows``, holding them as bytes."""
     order = np.argsort(shard, kind="stable")
     found, starts = np.unique(shard[order], return_index=True)
     parts = np.split(rows[order], starts[1:]) if len(found) else []
-    return pa.record_batch([pa.array(found.astype(np.int32)), pa.array([p.tobytes() for p in parts], pa.binary())], ["shard", "rows"])
+    return pa.record_batch([pa.array(found.astype(np.int32)), pa.array(map(packed, parts), pa.binary())], ["shard", "rows"])
 
 
 def gathered(table: pa.Table, kind: np.dtype) -> np.ndarray:
-    return np.concatenate([np.frombuffer(b.as_buffer(), kind) for b in table.column("rows")])
+    blobs = [np.frombuffer(b.as_buffer(), np.int64).reshape(len(kind.names), -1) for b in table.column("rows")]
+    rows = np.empty(sum(b.shape[1] for b in blobs), kind)
+    for k, name in enumerate(kind.names):
+        np.concatenate([b[k] for b in blobs], out=rows[name])
+    return rows
 
 
 def save(path: str, array: np.ndarray) -> None:
@@ -147,7 +156,7 @@ def learned(texts: DataFrame) -> Model:
         order = np.argsort(keys)
         os.makedirs(folder, exist_ok=True)
         save(f"{folder}/pairs-{shard}.npy", keys[order])
-        save(f"{folder}/pair-counts-{shard}.npy", often["count"][order])
+        save(f"{folder}/pair-counts-{shard}.npy", often["count"][order].astype(np.int32))
         stats = np.zeros(2 * len(rows), STATS)
         ahead, behind = stats[: len(rows)], stats[len(rows) :]
         ahead["word"], ahead["count"] = rows["before"], rows["count"]

@@ -13,6 +13,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -28,6 +29,8 @@ SPACE = "▁"
 CHUNK = re.compile("\n| *[^ \n]+| +")
 #: Characters of a text that are cut into chunks at a time.
 PORTION = 1 << 18
+#: Characters of texts whose chunks are learned together.
+GROUP = 1 << 20
 #: Longer chunks have an agenda of their own.
 SHORT = 32
 #: Encoded chunks that a worker remembers.
@@ -65,24 +68,43 @@ class Encoder:
                 self.letters[ord(piece)] = i
         self.known: dict[str, tuple[int, ...]] = {}
 
-    def encode(self, text: str) -> list[int]:
-        """The ids of a text; none for an empty one."""
-        if not text:
-            return []
-        found: list[int] = []
-        text = " " + text.replace(SPACE, " ")
+    def portions(self, text: str) -> Iterator[list[str]]:
+        """The chunks of a text, some at a time."""
+        text = " " + text.replace(SPACE, " ") if text else ""
         at = 0
         while at < len(text):
             # a portion ends where a chunk does: before a space that follows another character
             end = at + PORTION
             while end < len(text) and not (text[end] == " " and text[end - 1] != " "):
                 end += 1
-            chunks = CHUNK.findall(text, at, end)
-            self.learn(chunks)
-            found.extend(chain.from_iterable(map(self.known.__getitem__, chunks)))
+            yield CHUNK.findall(text, at, end)
             at = end
+
+    def encode(self, text: str) -> list[int]:
+        """The ids of a text; none for an empty one."""
+        found: list[int] = []
+        for chunks in self.portions(text):
+            try:
+                ids = list(chain.from_iterable(map(self.known.__getitem__, chunks)))
+            except KeyError:
+                self.learn(chunks)
+                ids = list(chain.from_iterable(map(self.known.__getitem__, chunks)))
+            found += ids
         return found
 
+    def encode_all(self, texts: list[str]) -> Iterator[list[int]]:
+        """The ids of each text; the chunks of short texts are learned together."""
+        at = 0
+        while at < len(texts):
+            end, size = at + 1, len(texts[at])
+            while end < len(texts) and size + len(texts[end]) <= GROUP:
+                size += len(texts[end])
+                end += 1
+            if size <= GROUP:
+                self.learn([c for text in texts[at:end] for chunks in self.portions(text) for c in chunks])
+            yield from map(self.encode, texts[at:end])
+            at = end
+
     def learn(self, chunks: list[str]) -> None:
         """Make sure that all these chunks are known."""
         new = set(chunks).difference(self.known)
@@ -183,9 +205,8 @@ def with_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     def encode(texts: pa.Array) -> pa.Array:
         own = encoder(model_file)
         found, decoded = [], []
-        for n, text in enumerate(texts):
-            text = text.as_py() or ""
-            ids = own.encode(text)
+        texts = [text or "" for text in texts.to_pylist()]
+        for n, (text, ids) in enumerate(zip(texts, own.encode_all(texts))):
             if n % CHECKED == 0 and ids != own.library.encode(text):
                 raise ValueError(f"ids differ from the library's for a text that begins with {text[:80]!r}")
             decoded.append(own.library.decode(ids))
