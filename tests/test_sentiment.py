@@ -1,4 +1,4 @@
-"""Golden labels for both keyword labelers, on texts taken from customer-review examples."""
+"""Golden labels for both keyword labelers, on reviews made up for the tests."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,39 +7,33 @@ from vereda.functions.sentiment import lexicon_label, register_sentiment_functio
 
 # text, lexicon label, rule label
 CASES = [
-    ("O serviço foi excelente, adorei!", "positive", "positive"),
-    ("Recomendo, foi um ótimo produto", "positive", "positive"),
-    ("parabéns pelo trabalho", "positive", "mixed"),
-    ("A qualidade foi horrível e péssima.", "negative", "negative"),
-    ("O produto veio danificado, estou insatisfeito.", "negative", "positive"),
-    ("Deixou muito a desejar, um serviço ruim.", "negative", "negative"),
-    ("A entrega foi feita no horário correto.", "neutral", "mixed"),
-    ("O produto chegou ontem.", "neutral", "mixed"),
-    ("Gostei da embalagem.", "neutral", "positive"),
-    ("O atendimento foi ótimo, mas a entrega foi péssima.", "mixed", "positive"),
-    ("Produto excelente, mas a experiência foi horrível.", "mixed", "positive"),
+    ("Chá excelente e entrega pontual.", "positive", "positive"),
+    ("Recomendo a padaria da esquina.", "positive", "mixed"),
+    ("Parabéns à equipe do balcão!", "positive", "mixed"),
+    ("O filme superou o livro.", "positive", "mixed"),
+    ("Bolo ótimo, garçom péssimo.", "positive", "positive"),
+    ("A sopa estava horrível.", "negative", "negative"),
+    ("Chegou danificado e fiquei insatisfeito.", "negative", "positive"),
+    ("O hotel deixou a desejar no café.", "negative", "mixed"),
+    ("Som ruim na sala dois.", "negative", "negative"),
+    ("Retirei a encomenda na terça.", "neutral", "mixed"),
+    ("Gostei do tom de azul.", "neutral", "positive"),
+    ("Pedi reembolso da mensalidade.", "neutral", "neutral"),
+    ("O jantar foi pago em dinheiro.", "neutral", "neutral"),
+    ("Sabor ótimo, fila horrível.", "mixed", "positive"),
+    ("Adorei a cor, mas veio danificado.", "mixed", "mixed"),
     (None, "neutral", "mixed"),
     ("", "neutral", "mixed"),
     (" ", "neutral", "mixed"),
-    ("Serviço horrível no restaurante.", "negative", "negative"),
-    ("Excelente compra, chegou super rápido!", "positive", "positive"),
-    ("Qualidade muito boa. Recomendo.", "positive", "mixed"),
-    ("Experiência de compra péssima, não voltarei.", "negative", "neutral"),
-    ("Atendimento ao cliente deixou a desejar.", "negative", "mixed"),
-    ("Melhorou muito a experiência, parabéns.", "positive", "mixed"),
-    ("Produto danificado na entrega, insatisfeito.", "negative", "positive"),
-    ("Não tenho reclamações, tudo ok.", "neutral", "mixed"),
-    ("Muito caro para o que oferece.", "neutral", "mixed"),
-    ("Adorei o produto, superou as expectativas.", "positive", "mixed"),
     # Case laws: Unicode lower-casing for the lexicon, ASCII-only folding for the rules.
-    ("ÓTIMO ATENDIMENTO", "positive", "mixed"),
+    ("ÓTIMO CAFÉ", "positive", "mixed"),
     ("EXCELENTE", "positive", "positive"),
     ("PÉSSIMO", "neutral", "mixed"),
-    ("Comprei bombons", "positive", "positive"),
-    ("Não gostei da cor.", "neutral", "positive"),
-    ("Tive um problema.", "neutral", "negative"),
+    ("Comi dois bombons", "positive", "positive"),
+    ("Não gostei do cheiro.", "neutral", "positive"),
+    ("Houve um problema no caixa.", "neutral", "negative"),
     # A decomposed accent does not match the composed term.
-    ("ótimo", "neutral", "mixed"),
+    ("o\u0301timo", "neutral", "mixed"),
 ]
 
 

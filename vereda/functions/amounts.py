@@ -22,11 +22,6 @@ def clamp_negative(amount: Column | str, floor: float = 0.0) -> Column:
     return F.when(a < F.lit(floor), F.lit(floor)).otherwise(a)
 
 
-def lenient_double(value: Column | str) -> Column:
-    """Cast to double, giving NULL for text that is not a number (even in ANSI mode)."""
-    return _col(value).try_cast("double")
-
-
 def is_plain_decimal(text: Column | str) -> Column:
     """True when text is a plain dot-decimal number such as ``-12.50``."""
     return _col(text).rlike(PLAIN_DECIMAL_PATTERN)
@@ -46,8 +41,9 @@ def cents(amount: Column | str) -> Column:
     """Round a double half away from zero to 2 decimals as an exact DECIMAL(38,2).
 
     The double is first read as its shortest decimal text so that 0.125 rounds
-    to 0.13, not down through binary noise; NULL and NaN give NULL.
+    to 0.13, not down through binary noise; NULL, NaN and infinite amounts give
+    NULL.  An amount of 1e36 or more fails the job instead of leaving the total.
     """
     a = _col(amount)
-    exact = F.when(~F.isnan(a), a.cast("string").try_cast("decimal(38,18)"))
-    return F.round(exact, 2).cast("decimal(38,2)")
+    finite = ~F.isnan(a) & (F.abs(a) < F.lit(float("inf")))
+    return F.when(finite, a.cast("string").cast("decimal(38,2)"))

@@ -21,7 +21,7 @@ DRAW_BITS = 52
 DRAW_RANGE = float(1 << DRAW_BITS)
 HISTOGRAM_BINS = 4096
 # The last bin is ranked by a window once it holds at most this many rows.
-FINAL_BIN_ROWS = 200_000
+FINAL_BIN_ROWS = 5_000
 
 
 def draw(seed: int, purpose: str, *cols: Column) -> Column:
@@ -72,17 +72,18 @@ def _with_draw(df: DataFrame, seed: int, purpose: str) -> DataFrame:
     return df.withColumn("_h", draw(seed, purpose, *_row_cols(df)))
 
 
-def pick_mask(df: DataFrame, k: int, seed: int, purpose: str) -> DataFrame:
+def pick_mask(df: DataFrame, k: int, seed: int, purpose: str, rows: int | None = None) -> DataFrame:
     """``df`` with a boolean ``_pick`` that is true on exactly k rows, chosen by seed.
 
     Rows are equally likely to be picked; copies of a row are interchangeable.
+    ``rows`` is the number of rows, where the caller has counted them.
     """
     if k < 0:
         raise ValueError("k must not be negative")
     hashed = _with_draw(df, seed, purpose)
     if k == 0:
         return hashed.withColumn("_pick", F.lit(False)).drop("_h")
-    n = df.limit(k).count()
+    n = df.count() if rows is None else rows
     if n < k:
         raise ValueError(f"cannot pick {k} rows from {n}")
     lo, hi, below = _threshold(hashed, k)
@@ -103,7 +104,7 @@ def sample_exact(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     k = int(float(n) * float(fraction))
     if k == n:
         return df
-    return pick_mask(df, k, seed, "sample").where(F.col("_pick")).drop("_pick")
+    return pick_mask(df, k, seed, "sample", rows=n).where(F.col("_pick")).drop("_pick")
 
 
 def inject(df: DataFrame, column: str, value: Column, k: int, seed: int, purpose: str) -> DataFrame:
@@ -170,18 +171,18 @@ def dense_index(df: DataFrame, seed: int, purpose: str, n: int, out: str = "inde
     Rows are bucketed by the top bits of the draw, bucket sizes are counted,
     and each row's number is its bucket's offset plus its rank inside the
     bucket.  Bucket count grows with n so a bucket holds about a million rows;
-    the offsets table has one small row per bucket and is broadcast.
+    the offsets table has one small row per bucket.
     """
-    bits = max(8, min(24, (max(n, 1) // 1_000_000).bit_length() + 8))
+    bits = (max(n, 1) // 1_000_000).bit_length() + 8
     hashed = _with_draw(df, seed, purpose).withColumn("_bk", F.shiftright(F.col("_h"), DRAW_BITS - bits))
     counts = hashed.groupBy("_bk").agg(F.count(F.lit(1)).alias("_c"))
-    # At most 2**bits rows: a single ordered window over them is cheap.
+    # One row for each bucket: a single ordered window over them is cheap.
     offsets = counts.select(
         "_bk", (F.sum("_c").over(Window.orderBy("_bk")) - F.col("_c")).alias("_off")
     )
     within = Window.partitionBy("_bk").orderBy("_h", *[F.col(c).asc_nulls_first() for c in df.columns])
     return (
-        hashed.join(F.broadcast(offsets), "_bk")
+        hashed.join(offsets, "_bk")
         .withColumn(out, F.col("_off") + F.row_number().over(within) - F.lit(1))
         .drop("_h", "_bk", "_off")
     )

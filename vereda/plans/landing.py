@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +28,9 @@ class MissingColumnError(ValueError):
     """A landed file's header lacks a declared column."""
 
 
-def _require_columns(parsed: DataFrame, columns) -> None:
-    missing = csv_lines.missing_header_columns(parsed, columns).limit(10).collect()
+def _require_columns(lines: DataFrame, columns) -> None:
+    """Check the header of every file, also of those without data records."""
+    missing = csv_lines.missing_header_columns(csv_lines.headers(lines), columns).limit(10).collect()
     if missing:
         detail = "; ".join(f"{r['file_path']}: {', '.join(r['missing'])}" for r in missing)
         raise MissingColumnError(f"header lacks declared columns: {detail}")
@@ -39,16 +41,16 @@ def parse_bronze_transactions(raw_lines: DataFrame) -> DataFrame:
 
     Raises ``MissingColumnError`` when a file's header lacks a declared column.
     """
-    parsed = csv_lines.parsed_records(csv_lines.lines_of_kind(raw_lines, csv_lines.TRANSACTIONS))
-    _require_columns(parsed, schemas.BRONZE_TRANSACTIONS_COLUMNS)
-    typed = parsed.select(*csv_lines.transaction_columns())
+    lines = csv_lines.lines_of_kind(raw_lines, csv_lines.TRANSACTIONS)
+    _require_columns(lines, schemas.BRONZE_TRANSACTIONS_COLUMNS)
+    typed = csv_lines.parsed_records(lines).select(*csv_lines.transaction_columns())
     return typed.select(*schemas.BRONZE_TRANSACTIONS_COLUMNS)
 
 
 def parse_bronze_reviews(raw_lines: DataFrame) -> DataFrame:
-    parsed = csv_lines.parsed_records(csv_lines.lines_of_kind(raw_lines, csv_lines.REVIEWS))
-    _require_columns(parsed, schemas.BRONZE_REVIEWS_COLUMNS)
-    return parsed.select(*csv_lines.review_columns())
+    lines = csv_lines.lines_of_kind(raw_lines, csv_lines.REVIEWS)
+    _require_columns(lines, schemas.BRONZE_REVIEWS_COLUMNS)
+    return csv_lines.parsed_records(lines).select(*csv_lines.review_columns())
 
 
 def load_bronze(spark: SparkSession, raw_lines: DataFrame, store: TableStore, quarantine: str | None = None) -> None:
@@ -141,12 +143,17 @@ def csv_scan_typed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- inference
 
-INTEGER_PATTERN = r"^[+-]?[0-9]{1,18}$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# Integers with more digits may not fit a BIGINT, and a DOUBLE would change them.
+LONG_INTEGER_PATTERN = r"^[+-]?[0-9]{19,}$"
 
 
 def infer_types(parsed: DataFrame, names) -> dict[str, str]:
     """Infer a type per header column from all non-empty values: bigint, double, timestamp or string.
 
+    A column of integers is text if one has more than 18 digits, so that long
+    ids keep all of theirs.
+
     One aggregate counts, per column and candidate type, the values that do
     not fit; only those counts reach the driver.
     """
@@ -155,6 +162,7 @@ def infer_types(parsed: DataFrame, names) -> dict[str, str]:
         v = csv_lines.empty_as_null(csv_lines.field(name))
         checks += [
             F.count_if(v.isNotNull() & ~v.rlike(INTEGER_PATTERN)).alias(f"i{i}"),
+            F.count_if(v.rlike(LONG_INTEGER_PATTERN)).alias(f"l{i}"),
             F.count_if(v.isNotNull() & ~csv_lines.is_plain_decimal(v)).alias(f"d{i}"),
             F.count_if(v.isNotNull() & ~csv_lines.is_timestamp_text(v)).alias(f"t{i}"),
             F.count_if(v.isNotNull()).alias(f"n{i}"),
@@ -167,7 +175,7 @@ def infer_types(parsed: DataFrame, names) -> dict[str, str]:
         if row[f"n{i}"] == 0:
             types[name] = "string"
         elif row[f"i{i}"] == 0:
-            types[name] = "bigint"
+            types[name] = "string" if row[f"l{i}"] else "bigint"
         elif row[f"d{i}"] == 0:
             types[name] = "double"
         elif row[f"t{i}"] == 0:
@@ -230,8 +238,9 @@ def file_run(spark: SparkSession, raw_lines: DataFrame, out: str) -> DataFrame |
         log.warning("file run skipped: no landed transaction records")
         return None
     names = header_names(tx_parsed)
-    # Declared columns keep their declared types; only other columns are inferred.
-    declared = {"transaction_amount": "double", "transaction_date": "timestamp_ntz"}
+    # Declared columns keep their declared types, so ids like 007 still match; only other columns are inferred.
+    declared = dict.fromkeys(schemas.TRANSACTIONS_COLUMNS, "string")
+    declared |= {"transaction_amount": "double", "transaction_date": "timestamp_ntz"}
     others = [n for n in names if n not in declared]
     types = {**(infer_types(tx_parsed, others) if others else {}), **declared}
     tx = tx_parsed.select(*[_typed(n, types.get(n, "string")) for n in names])
@@ -248,7 +257,15 @@ def file_run(spark: SparkSession, raw_lines: DataFrame, out: str) -> DataFrame |
 
 
 def file_run_end_to_end(spark: SparkSession, base_dir: str) -> DataFrame:
-    gold = file_run(spark, tables.raw_csv_lines(spark, base_dir), run_dir(spark, "file-run"))
+    """The file run over the landed lines in ``base_dir``; no rows, and a warning, if they are missing."""
+    try:
+        raw_lines = tables.raw_csv_lines(spark, base_dir)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        log.warning("file run skipped: no landed files in %s", base_dir)
+        return spark.createDataFrame([], schemas.GOLD_DDL)
+    gold = file_run(spark, raw_lines, run_dir(spark, "file-run"))
     return gold if gold is not None else spark.createDataFrame([], schemas.GOLD_DDL)
 
 

@@ -28,8 +28,9 @@ from vereda.functions.amounts import is_plain_decimal
 
 # Lines per block of the two-level prefix sum over a file.
 BLOCK_LINES = 1 << 16
-# A comma that is followed by an even number of quotes is outside any quoted field.
-FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it: a quoted part, if any, and all up to the next comma.
+# Possessive quantifiers take each character once, so the time is linear and nothing recurs.
+FIELD = r',((?:"[^"]*+(?:""[^"]*+)*+")?+[^,]*+)'
 # yyyy-MM-dd HH:mm:ss with 0 to 6 fraction digits.
 TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 
@@ -117,7 +118,7 @@ def unquote(field: Column) -> Column:
 
 def split_fields(record: Column) -> Column:
     """Split a record on commas outside quotes and unquote each field."""
-    return F.transform(F.split(record, FIELD_SPLIT, -1), unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD), F.lit(1)), unquote)
 
 
 def headers(raw_lines: DataFrame) -> DataFrame:
