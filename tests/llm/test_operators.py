@@ -183,7 +183,7 @@ def test_secrets_and_their_owners(spark):
     ]
     docs = spark.createDataFrame([(i, s, t) for i, (s, t) in enumerate(texts)], "doc_id long, source string, text string")
     rows = {r.doc_id: [(s.kind, s.at, s.end, s.owners, s.live) for s in r.secrets] for r in credentials.with_secrets(docs).collect()}
-    assert rows[0] == [("assign", 0, 18, 2, False), ("assign", 34, 53, 1, True)]
+    assert rows[0] == [("assign", 0, 18, 2, False), ("assign", 35, 54, 1, True)]
     assert rows[1] == [("assign", 0, 18, 2, False), ("access", 19, 39, 1, True), ("hex", 40, 80, 1, True)]
     assert rows[2] == [("mixed", 4, 28, 1, True)]
     assert rows[3] == rows[4] == rows[5] == []

@@ -67,7 +67,15 @@ def fitted(texts: list[bytes], labels: list[str], epochs: int = 30, rate: float
     languages = sorted(set(labels))
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(texts))
-    shares = np.stack([subword_shares(texts[i]) for i in order]).astype(np.float32)
+    # most texts use few of the buckets, so only batches are spread out
+    used = [(at := np.flatnonzero(row), row[at].astype(np.float32)) for row in (subword_shares(texts[i]) for i in order)]
+
+    def spread(rows: np.ndarray) -> np.ndarray:
+        shares = np.zeros((len(rows), BUCKETS), np.float32)
+        for k, i in enumerate(rows):
+            shares[k, used[i][0]] = used[i][1]
+        return shares
+
     truth = np.array([languages.index(labels[i]) for i in order])
     held = np.arange(len(order)) % 5 == 4
     embeddings = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
@@ -77,17 +85,19 @@ def fitted(texts: list[bytes], labels: list[str], epochs: int = 30, rate: float
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
         for batch in np.array_split(rng.permutation(rows), -(-len(rows) // 32)):
-            mean = shares[batch] @ embeddings
+            shares = spread(batch)
+            mean = shares @ embeddings
             error = softmax(mean @ output + bias)
             error[np.arange(len(batch)), truth[batch]] -= 1
             error /= len(batch)
             back = error @ output.T
             output -= 0.1 * step * (mean.T @ error)
             bias -= 0.01 * step * error.sum(axis=0)
-            embeddings -= step * (shares[batch].T @ back)
+            embeddings -= step * (shares.T @ back)
     weights = embeddings @ output
     if held.any():
-        scores, right = shares[held] @ weights + bias, truth[held]
+        scores = np.concatenate([spread(np.array([i])) @ weights + bias for i in np.flatnonzero(held)])
+        right = truth[held]
         loss = lambda t: -np.log(softmax(scores * t)[np.arange(len(right)), right] + 1e-9).mean()
         sharpness = min(np.geomspace(0.1, 10, 41), key=loss)
         weights, bias = weights * sharpness, bias * sharpness
