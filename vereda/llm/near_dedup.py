@@ -175,7 +175,8 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     key = row_key(F.col("doc_id"), F.col("text"))
     found = F.transform(words(F.lower("text")), lambda w: F.xxhash64(w))
     texts = once(docs.select("doc_id", key.alias("row_key"), "text"), hashes=found).select("doc_id", "row_key", "hashes")
-    weights = common_runs(texts, docs.count())
+    texts = stored(texts, "word-hashes")  # read four times below
+    weights = common_runs(texts, texts.count())
     sampler = Sampler(BANDS * PICKS)
 
     @F.arrow_udf("array<bigint>")
