@@ -22,6 +22,8 @@ from vereda.sources.tables import read_table
 WORDS = re.compile(WORD)
 #: The score of a character that is no piece.
 UNSEEN = -20.0
+#: Counted words that are kept for the texts after them.
+REMEMBERED = 300_000
 
 
 @lru_cache(maxsize=2)
@@ -57,7 +59,9 @@ def with_token_counts(docs: DataFrame, model_file: str) -> DataFrame:
         pieces, known, sums = scores(model_file), {}, []
         for at in range(0, len(texts), 500):
             rows = [WORDS.findall(t or "") for t in texts[at : at + 500].to_pylist()]
-            known = counts({w for row in rows for w in row}, pieces)
+            if len(known) > REMEMBERED:
+                known = {}
+            known |= counts({w for row in rows for w in row}.difference(known), pieces)
             sums += [sum(map(known.__getitem__, row)) for row in rows]
         return pa.array(sums, pa.int64())
 
