@@ -212,7 +212,8 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     compared = stored(texts.join(involved, "row_key").select("text_key", "hashes").dropDuplicates(["text_key"]), "compared-words")
     left = compared.select(F.col("text_key").alias("a"), F.col("hashes").alias("left"))
     right = compared.select(F.col("text_key").alias("b"), F.col("hashes").alias("right"))
-    links = pairs.join(left, "a").join(right, "b").where(alike("left", "right")).select("a", "b")
+    # the words take far more memory than their files suggest, so they are never broadcast
+    links = pairs.join(left.hint("merge"), "a").join(right.hint("merge"), "b").where(alike("left", "right")).select("a", "b")
 
     labels = classes(links).select(F.col("node").alias("text_key"), "label")
     rows = rows.select("row_key", "doc_id", "text_key").join(labels, "text_key", "left")
