@@ -6,7 +6,7 @@ are bounded by the number of annotators, so collecting a review's votes is safe.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vereda.functions.sentiment import (
@@ -26,25 +26,31 @@ def distinct_reviews(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy("review_id").agg(F.min("review_text").alias("review_text"))
 
 
+def per_review(reviews: DataFrame, **columns: Column) -> DataFrame:
+    """What ``columns`` make of the text of every distinct review.
+
+    They are computed where the text is read, so that it is never shuffled;
+    copies of a review share their text and so all these values.
+    """
+    made = reviews.select("review_id", *(c.alias(name) for name, c in columns.items()))
+    return made.groupBy("review_id").agg(*(F.min(name).alias(name) for name in columns))
+
+
 def review_sentiment_lexicon(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keyword-list label of every distinct review (the all-transactions labeler)."""
-    rv = distinct_reviews(tables.reviews(spark, base_dir))
-    return rv.select("review_id", lexicon_label(F.col("review_text")).alias("lexicon_label"))
+    return per_review(tables.reviews(spark, base_dir), lexicon_label=lexicon_label(F.col("review_text")))
 
 
 def review_sentiment_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ordered-rule label of every distinct review (the reviewed-only labeler)."""
-    rv = distinct_reviews(tables.reviews(spark, base_dir))
-    return rv.select("review_id", rules_label(F.col("review_text")).alias("rules_label"))
+    return per_review(tables.reviews(spark, base_dir), rules_label=rules_label(F.col("review_text")))
 
 
 def classifier_disagreement(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cross-tabulation of lexicon against rule labels over distinct reviews."""
-    rv = distinct_reviews(tables.reviews(spark, base_dir))
-    pairs = rv.groupBy(
-        lexicon_label(F.col("review_text")).alias("lexicon_label"),
-        rules_label(F.col("review_text")).alias("rules_label"),
-    ).agg(F.count(F.lit(1)).alias("reviews"))
+    text = F.col("review_text")
+    rv = per_review(tables.reviews(spark, base_dir), lexicon_label=lexicon_label(text), rules_label=rules_label(text))
+    pairs = rv.groupBy("lexicon_label", "rules_label").agg(F.count(F.lit(1)).alias("reviews"))
     # At most 16 label pairs reach this window.
     total = F.sum("reviews").over(Window.partitionBy(F.lit(1)))
     return pairs.withColumn("share", F.col("reviews") / total)
@@ -53,19 +59,20 @@ def classifier_disagreement(spark: SparkSession, base_dir: str) -> DataFrame:
 def sentiment_term_hits(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many distinct reviews contain each vocabulary term of both labelers.
 
-    One pass: every term is a ``count_if`` column of one aggregate over the
-    distinct reviews, then the single row is unpivoted into one row per term.
+    One pass: the terms that a review contains are noted where its text is read,
+    every term is a ``count_if`` column of one aggregate over the distinct
+    reviews, then the single row is unpivoted into one row per term.
     """
-    rv = distinct_reviews(tables.reviews(spark, base_dir))
     lex = lexicon_text(F.col("review_text"))
     rul = rules_text(F.col("review_text"))
     vocab = vocabulary_rows()
     folded = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    cols = []
+    held = []
     for i, (labeler, _label, term) in enumerate(vocab):
         text, t = (lex, term.lower()) if labeler == "lexicon" else (rul, term.translate(folded))
-        cols.append(F.count_if(text.contains(t)).alias(f"c{i}"))
-    counts = rv.agg(*cols)
+        held.append(F.when(text.contains(t), F.lit(i)))
+    rv = per_review(tables.reviews(spark, base_dir), held=F.array_compact(F.array(*held)))
+    counts = rv.agg(*(F.count_if(F.array_contains("held", i)).alias(f"c{i}") for i in range(len(vocab))))
     stack_args = ", ".join(
         f"'{labeler}', '{label}', '{term}', c{i}" for i, (labeler, label, term) in enumerate(vocab)
     )

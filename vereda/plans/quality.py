@@ -65,13 +65,16 @@ def orphan_reviews(transactions: DataFrame, reviews: DataFrame) -> DataFrame:
     ``near_match`` marks keys that would match after trimming white space and
     upper-casing; everything else is ``unknown``.
     """
-    ids = transactions.select("transaction_id").where(F.col("transaction_id").isNotNull()).distinct()
+    ids = transactions.select("transaction_id").where(F.col("transaction_id").isNotNull())
+    # Not reduced to distinct ids: only a join right after its shuffle has its busy keys split.
     orphans = reviews.where(F.col("transaction_id").isNotNull()).join(ids, "transaction_id", "left_anti")
     norm = F.upper(F.regexp_replace(F.col("transaction_id"), r"^\s+|\s+$", ""))
-    near = ids.select(F.col("transaction_id").alias("_near"), F.lit(True).alias("_hit"))
+    orphans = orphans.withColumn("_near", norm)
+    # One row for each key that is looked up, however many orphans share it.
+    wanted = orphans.select("_near").distinct()
+    near = wanted.join(ids, F.col("_near") == F.col("transaction_id"), "left_semi").withColumn("_hit", F.lit(True))
     return (
-        orphans.withColumn("_near", norm)
-        .join(near, "_near", "left")
+        orphans.join(near, "_near", "left")
         .select(
             "review_id",
             "transaction_id",
@@ -267,14 +270,18 @@ def layer_row_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     ids = tx.select("transaction_id").where(F.col("transaction_id").isNotNull()).distinct().withColumn(
         "_m", F.lit(True)
     )
+    # Reviews are counted per key before the join, so a busy payment is one row in it.
+    n = F.col("review_rows")
+    total = lambda rows: F.coalesce(F.sum(rows), F.lit(0))
     rv_side = (
-        rv.select("transaction_id")
+        rv.groupBy("transaction_id")
+        .agg(F.count(F.lit(1)).alias("review_rows"))
         .join(ids, "transaction_id", "left")
         .agg(
-            F.count(F.lit(1)).alias("reviews_in"),
-            F.count_if(F.col("_m")).alias("matched_reviews"),
-            F.count_if(F.col("transaction_id").isNotNull() & F.col("_m").isNull()).alias("orphan_reviews"),
-            F.count_if(F.col("transaction_id").isNull()).alias("null_key_reviews"),
+            total(n).alias("reviews_in"),
+            total(F.when(F.col("_m"), n)).alias("matched_reviews"),
+            total(F.when(F.col("transaction_id").isNotNull() & F.col("_m").isNull(), n)).alias("orphan_reviews"),
+            total(F.when(F.col("transaction_id").isNull(), n)).alias("null_key_reviews"),
         )
     )
     out = _one_row(tx_side, rv_side)
