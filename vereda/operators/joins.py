@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from vereda.functions.sentiment import NEUTRAL, lexicon_label
 
 KEY = "transaction_id"
+#: Copies of a row that are made from one array.
+COPIES_AT_ONCE = 1000
 
 
 def review_label_counts(
@@ -60,13 +62,28 @@ def labeled_left_join(
     none matches), exactly like a row-level left join on ``transaction_id``
     followed by labeling each row's text.
     """
+    rows = weighted_left_join(transactions, reviews, labeler, label_col, unmatched_label)
+    # In two steps, so that no array grows with the reviews of a busy payment.
+    step = F.lit(COPIES_AT_ONCE).cast("long")
+    rows = rows.withColumn("_from", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"), step)))
+    here = F.least(step, F.col("copies") - F.col("_from") + 1).cast("int")
+    return rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), here))).drop("_copy", "_from", "copies")
+
+
+def weighted_left_join(
+    transactions: DataFrame,
+    reviews: DataFrame,
+    labeler: Callable[[Column], Column] = lexicon_label,
+    label_col: str = "review_sentiment",
+    unmatched_label: str = NEUTRAL,
+) -> DataFrame:
+    """The rows of ``labeled_left_join`` with equal ones counted in ``copies`` instead of repeated."""
     counts = review_label_counts(reviews, labeler, label_col)
-    joined = transactions.join(counts, KEY, "left")
-    copies = F.coalesce(F.col("review_rows"), F.lit(1)).cast("int")
     return (
-        joined.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies)))
+        transactions.join(counts, KEY, "left")
         .withColumn(label_col, F.coalesce(F.col(label_col), F.lit(unmatched_label)))
-        .drop("_copy", "review_rows")
+        .withColumn("copies", F.coalesce(F.col("review_rows"), F.lit(1).cast("long")))
+        .drop("review_rows")
     )
 
 

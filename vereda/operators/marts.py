@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vereda.functions.sentiment import LABELS
@@ -43,6 +43,15 @@ def sentiment_mart(
     )
 
 
-def preview(df: DataFrame, n: int, order_by: Sequence[str]) -> DataFrame:
-    """The first n rows in a repeatable order (NULL first), planned as a top-k."""
-    return df.orderBy(*[F.col(c).asc_nulls_first() for c in order_by]).limit(n)
+def rows_where(condition) -> Column:
+    """The number of rows that meet a condition, where ``copies`` says how many rows each one stands for."""
+    return F.sum(F.when(condition, F.col("copies")).otherwise(F.lit(0)))
+
+
+def weighted_sentiment_mart(silver: DataFrame, keys: Sequence[str] = ("merchant_name",)) -> DataFrame:
+    """``sentiment_mart`` of rows that each stand for as many as their column ``copies`` says."""
+    return silver.groupBy(*keys).agg(
+        F.sum("copies").alias("total_transactions"),
+        F.sum(F.col("transaction_amount") * F.col("copies")).alias("total_amount"),
+        *[rows_where(F.col("review_sentiment") == lab).alias(f"{lab}_sentiment_count") for lab in LABELS],
+    )

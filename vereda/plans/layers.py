@@ -29,8 +29,8 @@ from vereda.functions.sentiment import (
     rules_label,
     rules_sql_body,
 )
-from vereda.operators.joins import labeled_left_join, reviewed_inner_join
-from vereda.operators.marts import sentiment_mart
+from vereda.operators.joins import labeled_left_join, reviewed_inner_join, weighted_left_join
+from vereda.operators.marts import sentiment_mart, weighted_sentiment_mart
 from vereda.sources import files, tables
 from vereda.sources.store import ParquetStore, TableStore
 from vereda.session import run_dir
@@ -67,7 +67,18 @@ def silver_all_transactions_rows(
     ``carry`` names extra transaction columns to keep after the Silver columns;
     ``labeler`` maps a review's text column to its label (keyword lexicon by default).
     """
-    tx = transactions.where(F.col("account_id").isNotNull()).select(
+    tx = _clean_transactions(transactions, carry)
+    return labeled_left_join(tx, reviews, labeler).select(*SILVER_ALL_COLUMNS, *carry)
+
+
+def weighted_silver_rows(transactions: DataFrame, reviews: DataFrame, labeler=lexicon_label) -> DataFrame:
+    """The same Silver rows for aggregates: equal ones are counted in ``copies`` instead of repeated."""
+    tx = _clean_transactions(transactions)
+    return weighted_left_join(tx, reviews, labeler).select(*SILVER_ALL_COLUMNS, "copies")
+
+
+def _clean_transactions(transactions: DataFrame, carry=()) -> DataFrame:
+    return transactions.where(F.col("account_id").isNotNull()).select(
         "transaction_id",
         "account_id",
         clamp_negative("transaction_amount").alias("transaction_amount"),
@@ -76,7 +87,6 @@ def silver_all_transactions_rows(
         "merchant_name",
         *carry,
     )
-    return labeled_left_join(tx, reviews, labeler).select(*SILVER_ALL_COLUMNS, *carry)
 
 
 def silver_reviewed_only_rows(transactions: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -216,7 +226,7 @@ def mart_preview(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
     """The first n mart rows by merchant name (NULL first, code point order)."""
     tx = tables.transactions(spark, base_dir)
     rv = tables.reviews(spark, base_dir)
-    mart = gold_rows(silver_all_transactions_rows(tx, rv))
+    mart = weighted_sentiment_mart(weighted_silver_rows(tx, rv))
     return mart.orderBy(F.col("merchant_name").asc_nulls_first()).limit(n)
 
 

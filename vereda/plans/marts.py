@@ -15,25 +15,25 @@ from vereda.functions.amounts import cents
 from vereda.functions.sentiment import NEGATIVE, lexicon_sql_body
 from vereda.functions.text import merchant_key
 from vereda.operators.joins import review_counts, review_label_counts
-from vereda.operators.marts import sentiment_mart
+from vereda.operators.marts import rows_where, weighted_sentiment_mart
 from vereda.operators.versions import distinct_by_key, latest_transactions
-from vereda.plans.layers import MART_MEASURES_SQL, SILVER_ALL_TRANSACTIONS_SQL, silver_all_transactions_rows
+from vereda.plans.layers import MART_MEASURES_SQL, SILVER_ALL_TRANSACTIONS_SQL, weighted_silver_rows
 from vereda.sources import tables
 
 
 def _silver(spark: SparkSession, base_dir: str) -> DataFrame:
-    return silver_all_transactions_rows(tables.transactions(spark, base_dir), tables.reviews(spark, base_dir))
+    return weighted_silver_rows(tables.transactions(spark, base_dir), tables.reviews(spark, base_dir))
 
 
 def merchant_daily_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """The mart per merchant and calendar day of the transaction (NULL day is a group)."""
     silver = _silver(spark, base_dir).withColumn("day", F.to_date("transaction_date"))
-    return sentiment_mart(silver, ("merchant_name", "day"))
+    return weighted_sentiment_mart(silver, ("merchant_name", "day"))
 
 
 def sentiment_by_transaction_type(spark: SparkSession, base_dir: str) -> DataFrame:
     """The mart measures per transaction type exactly as stored."""
-    return sentiment_mart(_silver(spark, base_dir), ("transaction_type",))
+    return weighted_sentiment_mart(_silver(spark, base_dir), ("transaction_type",))
 
 
 def merchant_name_normalized_mart(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def merchant_name_normalized_mart(spark: SparkSession, base_dir: str) -> DataFra
     spelling) pass through the normalizer, and the additive measures are then
     summed per normalized key.
     """
-    by_name = sentiment_mart(_silver(spark, base_dir))
+    by_name = weighted_sentiment_mart(_silver(spark, base_dir))
     keyed = by_name.withColumn("merchant_key", merchant_key(F.col("merchant_name")))
     return keyed.groupBy("merchant_key").agg(
         F.count("merchant_name").alias("spellings"),
@@ -62,11 +62,11 @@ def account_sentiment_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         _silver(spark, base_dir)
         .groupBy("account_id")
         .agg(
-            F.count(F.lit(1)).alias("silver_rows"),
-            F.sum("transaction_amount").alias("total_amount"),
+            F.sum("copies").alias("silver_rows"),
+            F.sum(F.col("transaction_amount") * F.col("copies")).alias("total_amount"),
             F.count_distinct("merchant_name").alias("merchants"),
-            F.count_if(F.col("review_sentiment") == "negative").alias("negative_rows"),
-            F.count_if(F.col("review_sentiment") == "mixed").alias("mixed_rows"),
+            rows_where(F.col("review_sentiment") == "negative").alias("negative_rows"),
+            rows_where(F.col("review_sentiment") == "mixed").alias("mixed_rows"),
         )
         .withColumn("negative_share", F.col("negative_rows") / F.col("silver_rows"))
     )
@@ -127,10 +127,10 @@ def merchant_amount_decimal_totals(spark: SparkSession, base_dir: str) -> DataFr
     amt = F.col("transaction_amount")
     usable = amt.isNotNull() & ~F.isnan(amt)
     return silver.groupBy("merchant_name").agg(
-        F.count(F.lit(1)).alias("total_transactions"),
-        F.count_if(usable).alias("amount_rows"),
-        F.count_if(F.isnan(amt)).alias("nan_rows"),
-        F.sum(F.when(usable, cents(amt))).cast("decimal(38,2)").alias("total_amount"),
+        F.sum("copies").alias("total_transactions"),
+        rows_where(usable).alias("amount_rows"),
+        rows_where(F.isnan(amt)).alias("nan_rows"),
+        F.sum(F.when(usable, cents(amt) * F.col("copies"))).cast("decimal(38,2)").alias("total_amount"),
     )
 
 
@@ -140,7 +140,7 @@ def merchant_sentiment_mart_current(spark: SparkSession, base_dir: str) -> DataF
     rv = distinct_by_key(
         tables.reviews(spark, base_dir).select("review_id", "transaction_id", "review_text"), "review_id"
     )
-    return sentiment_mart(silver_all_transactions_rows(tx, rv))
+    return weighted_sentiment_mart(weighted_silver_rows(tx, rv))
 
 
 def sampled_merchant_sentiment_estimate(
@@ -152,12 +152,12 @@ def sampled_merchant_sentiment_estimate(
     of the transactions are shuffled; review label counts are joined as usual.
     """
     tx = tables.transactions(spark, base_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
-    silver = silver_all_transactions_rows(tx, tables.reviews(spark, base_dir))
+    silver = weighted_silver_rows(tx, tables.reviews(spark, base_dir))
     return silver.groupBy("merchant_name").agg(
-        F.count(F.lit(1)).alias("sampled_rows"),
-        (F.count(F.lit(1)) / F.lit(fraction)).alias("est_transactions"),
-        (F.sum("transaction_amount") / F.lit(fraction)).alias("est_amount"),
-        (F.count_if(F.col("review_sentiment") == NEGATIVE) / F.lit(fraction)).alias("est_negative"),
+        F.sum("copies").alias("sampled_rows"),
+        (F.sum("copies") / F.lit(fraction)).alias("est_transactions"),
+        (F.sum(F.col("transaction_amount") * F.col("copies")) / F.lit(fraction)).alias("est_amount"),
+        (rows_where(F.col("review_sentiment") == NEGATIVE) / F.lit(fraction)).alias("est_negative"),
     )
 
 
