@@ -142,6 +142,35 @@ def test_portions_of_a_text_give_the_same_ids(model_file, monkeypatch):
     assert own.encode(text) == own.library.encode(text)
 
 
+def test_no_link_is_lost_in_groups_of_unlike_copies(spark):
+    """Versions of a text that drift apart, so that many are unlike most others of their group."""
+    texts = []
+    for group in range(6):
+        base = prose(group + 500, 120).split()
+        for version in range(25):
+            rng = random.Random(group * 100 + version)
+            copy = list(base if version % 5 == 0 else texts[-1].split())
+            for _ in range(2 if version % 5 else 3):
+                copy[rng.randrange(len(copy))] = prose(rng.random(), 1, "klmnop") + "q"
+            texts.append(" ".join(copy))
+    runs = [Counter(tuple(t.split()[i : i + 5]) for i in range(116)) for t in texts]
+    held = Counter(run for r in runs for run in r)
+    rare = -math.log(0.01)
+    weights = [{k: n * (-math.log(held[k] / len(texts)) / rare if held[k] > 1 else 1) for k, n in r.items()} for r in runs]
+    label = list(range(len(texts)))
+    for a, left in enumerate(weights):
+        for b in range(a):
+            right = weights[b]
+            shared = sum(min(w, right[k]) for k, w in left.items() if k in right)
+            if shared / (sum(left.values()) + sum(right.values()) - shared) >= 0.8 and label[a] != label[b]:
+                old, new = max(label[a], label[b]), min(label[a], label[b])
+                label = [new if x == old else x for x in label]
+    assert 6 < len(set(label)) < len(texts) - 20
+    found = near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    heads = {r.copy_class: r.doc_id for r in found if r.first_copy}
+    assert {r.doc_id: heads[r.copy_class] for r in found} == dict(enumerate(label))
+
+
 def test_near_copies_are_linked_and_others_are_not(spark):
     base = {i: prose(i, 300).split() for i in range(12)}
     rows, group = [], {}

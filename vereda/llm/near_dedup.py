@@ -22,6 +22,8 @@ RUN_WORDS = 5
 SIMILAR = 0.8
 #: Texts meet if they agree on all picks of one band.
 BANDS, PICKS = 20, 5
+#: Further picks by which the texts of a band are split when they fall into several classes.
+FINER = 6
 #: Runs held by a smaller share of the documents all weigh the same.
 COMMON = 0.01
 #: Random draws for each pick; a run uses those that its hash names.
@@ -84,22 +86,27 @@ class Sampler:
         best = np.full(len(self.odd), np.inf, np.float32)
         found = np.zeros(len(self.odd), np.uint64)
         each = np.arange(len(self.odd))
+        rows = (each * DRAWS)[:, None]
         for plain in (True, False):
             chosen = np.flatnonzero((weights == 1.0) == plain)
             for at in range(0, len(chosen), SLICE):
                 some = runs[chosen[at : at + SLICE]]
-                draw = ((some[:, None] * self.odd) >> np.uint64(52)).astype(np.int64) + each * DRAWS
+                draw = self.odd[:, None] * some
+                draw >>= np.uint64(52)
+                draw = draw.view(np.int64)
+                draw += rows
+                # no draw is out of range; "clip" only spares the check
                 if plain:
-                    value = self.plain.take(draw)
+                    value = self.plain.take(draw, mode="clip")
                 else:
-                    r, beta = self.r.take(draw), self.beta.take(draw)
-                    level = np.floor(np.log(weights[chosen[at : at + SLICE], None]) / r + beta)
-                    value = self.log_c.take(draw) - r * (level - beta + 1)
+                    r, beta = self.r.take(draw, mode="clip"), self.beta.take(draw, mode="clip")
+                    level = np.floor(np.log(weights[chosen[at : at + SLICE]]) / r + beta)
+                    value = self.log_c.take(draw, mode="clip") - r * (level - beta + 1)
                 # runs are sorted, so equal values go to the smallest hash
-                i = value.argmin(axis=0)
-                value, mark = value[i, each], some[i]
+                i = value.argmin(axis=1)
+                value, mark = value[each, i], some[i]
                 if not plain:
-                    mark = mark ^ (level[i, each].astype(np.int64).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+                    mark = mark ^ (level[each, i].astype(np.int64).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
                 better = (value < best) | ((value == best) & (mark < found))
                 best, found = np.where(better, value, best), np.where(better, mark, found)
         return found
@@ -158,6 +165,31 @@ def classes(links: DataFrame) -> DataFrame:
             return labels
 
 
+def crossing(met: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of texts of different classes that share a band.
+
+    ``met`` has ``text_key``, ``band`` and ``further``, a byte for each of some more
+    picks.  A band whose texts are of one class needs no more work.  Any other
+    is split by none, one, two ... of the further picks.  Similar texts mostly
+    agree on those and texts that share just a passage soon don't, so they end
+    up in small groups.  Each text is paired with the two ends of its groups, in
+    an order that differs by group and ``turn``; so pairs grow with the texts,
+    not with the square of a group.
+    """
+    rows = met.join(labels.withColumnRenamed("node", "text_key"), "text_key", "left")
+    rows = stored(rows.select("text_key", "band", "further", F.coalesce("label", "text_key").alias("class")), "band-classes")
+    mixed = rows.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    at = turn * FINER % (BANDS - FINER) + 1
+    parts = F.expr(f"transform(sequence(0, {FINER}), n -> xxhash64(band, n, substring(further, {at}, n)))")
+    parts = rows.join(stored(mixed.select("band"), "mixed-bands"), "band").select("text_key", "class", F.explode(parts).alias("part"))
+    parts = stored(parts, "band-parts")
+    place = F.struct(F.xxhash64(F.lit(turn), "part", "text_key").alias("place"), "text_key", "class")
+    ends = parts.groupBy("part").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low.text_key != high.text_key")
+    pairs = parts.join(stored(ends, "part-ends"), "part").select("text_key", "class", F.explode(F.array("low", "high")).alias("end"))
+    pairs = pairs.where("class != end.class")
+    return pairs.select(F.least("text_key", "end.text_key").alias("a"), F.greatest("text_key", "end.text_key").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     """Add ``copy_class`` and ``first_copy`` to the rows of ``docs`` (``doc_id``, ``text``).
 
@@ -170,7 +202,9 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     id and text only one is first.  Input columns with these names are replaced.
 
     Equal texts are told by a hash and take part once.  In a band, texts are
-    linked to two of those they agree with, not to each other.
+    first compared with two of those they agree with.  Where that leaves several
+    classes in a band, texts of different classes are compared (see
+    ``crossing``), until no more classes are joined.
     """
     key = row_key(F.col("doc_id"), F.col("text"))
     found = F.transform(words(F.lower("text")), lambda w: F.xxhash64(w))
@@ -179,9 +213,9 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     weights = common_runs(texts, texts.count())
     sampler = Sampler(BANDS * PICKS)
 
-    @F.arrow_udf("array<bigint>")
+    @F.arrow_udf("struct<bands array<bigint>, marks binary>")
     def bands(rows: pa.Array) -> pa.Array:
-        made = []
+        made, marks = [], []
         for row in rows:
             picks = sampler.pick(*weights.of(row.values.to_numpy(zero_copy_only=False))) if len(row) else np.zeros(0, np.uint64)
             mixed = np.zeros(BANDS if len(picks) else 0, np.uint64)
@@ -189,14 +223,18 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
                 mixed = (mixed ^ picks[k::PICKS]) * np.uint64(0xD6E8FEB86659FD93)
                 mixed ^= mixed >> np.uint64(32)
             made.append((mixed + np.arange(len(mixed), dtype=np.uint64)).astype(np.int64))
-        return pa.array(made, pa.list_(pa.int64()))
+            marks.append((picks[::PICKS] & np.uint64(255)).astype(np.uint8).tobytes())
+        return pa.StructArray.from_arrays([pa.array(made, pa.list_(pa.int64())), pa.array(marks, pa.binary())], ["bands", "marks"])
 
     text_key = F.md5(F.array_join(F.col("hashes").cast("array<string>"), " "))
-    rows = stored(texts.select("row_key", "doc_id", text_key.alias("text_key"), bands("hashes").alias("bands")), "text-bands")
+    rows = texts.select("row_key", "doc_id", text_key.alias("text_key"), bands("hashes").alias("made"))
+    rows = stored(rows.select("row_key", "doc_id", "text_key", "made.*"), "text-bands")
 
     # one row stands for all that have its text
     first = rows.groupBy("text_key").agg(F.min("row_key").alias("row_key"))
-    met = stored(rows.join(first, ["text_key", "row_key"]).select("text_key", F.explode("bands").alias("band")).distinct(), "bands")
+    met = rows.join(first, ["text_key", "row_key"]).dropDuplicates(["text_key"]).select("text_key", "marks", F.posexplode("bands").alias("nth", "band"))
+    # the first picks of the other bands, from the next one on
+    met = stored(met.select("text_key", "band", F.expr(f"substring(concat(marks, marks), nth + 2, {BANDS - 1})").alias("further")), "bands")
     ends = met.groupBy("band").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high")).where("low < high")
     pairs = met.join(stored(ends, "band-ends"), "band").select("text_key", F.explode(F.array("low", "high")).alias("other"))
     pairs = pairs.where("text_key != other").select(F.least("text_key", "other").alias("a"), F.greatest("text_key", "other").alias("b"))
@@ -212,10 +250,22 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     compared = stored(texts.join(involved, "row_key").select("text_key", "hashes").dropDuplicates(["text_key"]), "compared-words")
     left = compared.select(F.col("text_key").alias("a"), F.col("hashes").alias("left"))
     right = compared.select(F.col("text_key").alias("b"), F.col("hashes").alias("right"))
-    # the words take far more memory than their files suggest, so they are never broadcast
-    links = pairs.join(left.hint("merge"), "a").join(right.hint("merge"), "b").where(alike("left", "right")).select("a", "b")
 
-    labels = classes(links).select(F.col("node").alias("text_key"), "label")
+    def linked(pairs: DataFrame) -> DataFrame:
+        # the words take far more memory than their files suggest, so they are never broadcast
+        found = pairs.join(left.hint("merge"), "a").join(right.hint("merge"), "b").where(alike("left", "right"))
+        return stored(found.select("a", "b"), "similar-links")
+
+    links, turn = linked(pairs), 0
+    while True:
+        labels = classes(links)
+        fresh = stored(crossing(met, labels, turn).join(pairs, ["a", "b"], "left_anti"), "similar-pairs")
+        more = linked(fresh)
+        if more.isEmpty():
+            break
+        pairs, links, turn = pairs.union(fresh), links.union(more), turn + 1
+
+    labels = labels.select(F.col("node").alias("text_key"), "label")
     rows = rows.select("row_key", "doc_id", "text_key").join(labels, "text_key", "left")
     rows = stored(rows.select("row_key", "doc_id", F.coalesce("label", "text_key").alias("copy_class")).distinct(), "copy-classes")
     heads = rows.groupBy("copy_class").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("head"))
