@@ -101,8 +101,11 @@ class Encoder:
                 size += len(texts[end])
                 end += 1
             if size <= GROUP:
-                self.learn([c for text in texts[at:end] for chunks in self.portions(text) for c in chunks])
-            yield from map(self.encode, texts[at:end])
+                cut = [list(chain.from_iterable(self.portions(text))) for text in texts[at:end]]
+                self.learn(list(chain.from_iterable(cut)))
+                yield from (list(chain.from_iterable(map(self.known.__getitem__, chunks))) for chunks in cut)
+            else:
+                yield self.encode(texts[at])
             at = end
 
     def learn(self, chunks: list[str]) -> None:
