@@ -22,7 +22,7 @@ RUN_WORDS = 5
 SIMILAR = 0.8
 #: Texts meet if they agree on all picks of one band.
 BANDS, PICKS = 20, 5
-#: Further picks by which the texts of a band are split when they fall into several classes.
+#: Texts of a band are split by up to so many further picks, in two ways.
 FINER = 6
 #: Runs held by a smaller share of the documents all weigh the same.
 COMMON = 0.01
@@ -165,29 +165,26 @@ def classes(links: DataFrame) -> DataFrame:
             return labels
 
 
-def crossing(met: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
-    """Pairs (``a``, ``b``) of texts of different classes that share a band.
+def meetings(met: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of texts to compare, from the bands that they share.
 
     ``met`` has ``text_key``, ``band`` and ``further``, a byte for each of some more
-    picks.  A band whose texts are of one class needs no more work.  Any other
-    is split by none, one, two ... of the further picks.  Similar texts mostly
-    agree on those and texts that share just a passage soon don't, so they end
-    up in small groups.  Each text is paired with the two ends of its groups, in
-    an order that differs by group and ``turn``; so pairs grow with the texts,
+    picks.  A band is split by none, one, two ... of the further picks.  Similar
+    texts mostly agree on those and texts that share just a passage soon don't,
+    so similar ones end up in small groups.  Each text is paired with the two
+    ends of its groups, in an order of their own; so pairs grow with the texts,
     not with the square of a group.
     """
-    rows = met.join(labels.withColumnRenamed("node", "text_key"), "text_key", "left")
-    rows = stored(rows.select("text_key", "band", "further", F.coalesce("label", "text_key").alias("class")), "band-classes")
-    mixed = rows.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    at = turn * FINER % (BANDS - FINER) + 1
-    parts = F.expr(f"transform(sequence(0, {FINER}), n -> xxhash64(band, n, substring(further, {at}, n)))")
-    parts = rows.join(stored(mixed.select("band"), "mixed-bands"), "band").select("text_key", "class", F.explode(parts).alias("part"))
-    parts = stored(parts, "band-parts")
-    place = F.struct(F.xxhash64(F.lit(turn), "part", "text_key").alias("place"), "text_key", "class")
-    ends = parts.groupBy("part").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low.text_key != high.text_key")
-    pairs = parts.join(stored(ends, "part-ends"), "part").select("text_key", "class", F.explode(F.array("low", "high")).alias("end"))
-    pairs = pairs.where("class != end.class")
-    return pairs.select(F.least("text_key", "end.text_key").alias("a"), F.greatest("text_key", "end.text_key").alias("b")).distinct()
+    shared = met.groupBy("band").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high")).where("low < high")
+    depths = f"transform(sequence(0, {FINER}), n -> xxhash64(band, way, n, substring(further, way + 1, n)))"
+    parts = F.expr(f"flatten(transform(array(0, {FINER}), way -> {depths}))")
+    rows = met.join(stored(shared.select("band"), "shared-bands"), "band").select("text_key", F.explode(parts).alias("part"))
+    rows = stored(rows, "band-parts")
+    place = F.struct(F.xxhash64("part", "text_key"), "text_key")
+    ends = rows.groupBy("part").agg(F.min(place)["text_key"].alias("low"), F.max(place)["text_key"].alias("high"))
+    ends = stored(ends.where("low != high"), "part-ends")
+    pairs = rows.join(ends, "part").select("text_key", F.explode(F.array("low", "high")).alias("other")).where("text_key != other")
+    return pairs.select(F.least("text_key", "other").alias("a"), F.greatest("text_key", "other").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
@@ -201,10 +198,8 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     no copies but each other.  Repeated rows are copies; of rows that agree in
     id and text only one is first.  Input columns with these names are replaced.
 
-    Equal texts are told by a hash and take part once.  In a band, texts are
-    first compared with two of those they agree with.  Where that leaves several
-    classes in a band, texts of different classes are compared (see
-    ``crossing``), until no more classes are joined.
+    Equal texts are told by a hash and take part once.  Texts that share a band
+    are compared with some others of it, not with all (see ``meetings``).
     """
     key = row_key(F.col("doc_id"), F.col("text"))
     found = F.transform(words(F.lower("text")), lambda w: F.xxhash64(w))
@@ -235,10 +230,7 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     met = rows.join(first, ["text_key", "row_key"]).dropDuplicates(["text_key"]).select("text_key", "marks", F.posexplode("bands").alias("nth", "band"))
     # the first picks of the other bands, from the next one on
     met = stored(met.select("text_key", "band", F.expr(f"substring(concat(marks, marks), nth + 2, {BANDS - 1})").alias("further")), "bands")
-    ends = met.groupBy("band").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high")).where("low < high")
-    pairs = met.join(stored(ends, "band-ends"), "band").select("text_key", F.explode(F.array("low", "high")).alias("other"))
-    pairs = pairs.where("text_key != other").select(F.least("text_key", "other").alias("a"), F.greatest("text_key", "other").alias("b"))
-    pairs = stored(pairs.distinct(), "similar-pairs")
+    pairs = stored(meetings(met), "similar-pairs")
 
     @F.arrow_udf("boolean")
     def alike(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -251,21 +243,10 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     left = compared.select(F.col("text_key").alias("a"), F.col("hashes").alias("left"))
     right = compared.select(F.col("text_key").alias("b"), F.col("hashes").alias("right"))
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        # the words take far more memory than their files suggest, so they are never broadcast
-        found = pairs.join(left.hint("merge"), "a").join(right.hint("merge"), "b").where(alike("left", "right"))
-        return stored(found.select("a", "b"), "similar-links")
+    # the words take far more memory than their files suggest, so they are never broadcast
+    links = pairs.join(left.hint("merge"), "a").join(right.hint("merge"), "b").where(alike("left", "right")).select("a", "b")
 
-    links, turn = linked(pairs), 0
-    while True:
-        labels = classes(links)
-        fresh = stored(crossing(met, labels, turn).join(pairs, ["a", "b"], "left_anti"), "similar-pairs")
-        more = linked(fresh)
-        if more.isEmpty():
-            break
-        pairs, links, turn = pairs.union(fresh), links.union(more), turn + 1
-
-    labels = labels.select(F.col("node").alias("text_key"), "label")
+    labels = classes(links).select(F.col("node").alias("text_key"), "label")
     rows = rows.select("row_key", "doc_id", "text_key").join(labels, "text_key", "left")
     rows = stored(rows.select("row_key", "doc_id", F.coalesce("label", "text_key").alias("copy_class")).distinct(), "copy-classes")
     heads = rows.groupBy("copy_class").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("head"))
