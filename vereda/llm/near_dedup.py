@@ -172,16 +172,15 @@ def meetings(met: DataFrame) -> DataFrame:
     picks.  A band is split by none, one, two ... of the further picks.  Similar
     texts mostly agree on those and texts that share just a passage soon don't,
     so similar ones end up in small groups.  Each text is paired with the two
-    ends of its groups, in an order of their own; so pairs grow with the texts,
-    not with the square of a group.
+    ends of its groups; so pairs grow with the texts, not with the square of a group.
     """
     shared = met.groupBy("band").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high")).where("low < high")
     depths = f"transform(sequence(0, {FINER}), n -> xxhash64(band, way, n, substring(further, way + 1, n)))"
     parts = F.expr(f"flatten(transform(array(0, {FINER}), way -> {depths}))")
     rows = met.join(stored(shared.select("band"), "shared-bands"), "band").select("text_key", F.explode(parts).alias("part"))
     rows = stored(rows, "band-parts")
-    place = F.struct(F.xxhash64("part", "text_key"), "text_key")
-    ends = rows.groupBy("part").agg(F.min(place)["text_key"].alias("low"), F.max(place)["text_key"].alias("high"))
+    # one order for all groups, so that a large class meets the same few ends again and again
+    ends = rows.groupBy("part").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high"))
     ends = stored(ends.where("low != high"), "part-ends")
     pairs = rows.join(ends, "part").select("text_key", F.explode(F.array("low", "high")).alias("other")).where("text_key != other")
     return pairs.select(F.least("text_key", "other").alias("a"), F.greatest("text_key", "other").alias("b")).distinct()
