@@ -142,6 +142,24 @@ def test_portions_of_a_text_give_the_same_ids(model_file, monkeypatch):
     assert own.encode(text) == own.library.encode(text)
 
 
+def plain_jaccard(a, b):
+    return len(a.keys() & b.keys()) / len(a.keys() | b.keys())
+
+
+def test_pairs_are_found_in_a_crowd_that_shares_a_template(spark):
+    """Made-up texts that share three quarters of their words, each with one partner that is more alike."""
+    template, texts = prose(700, 150), []
+    for pair in range(350):
+        own = prose(pair + 2000, 25)
+        texts += [f"{template} {own} {prose(pair + 5000 + 1000 * k, 14)}" for k in range(2)]
+    runs = [Counter(tuple(t.split()[i : i + 5]) for i in range(185)) for t in texts]
+    assert all(plain_jaccard(runs[i], runs[i + 1]) > 0.8 for i in range(0, 700, 2))
+    assert max(plain_jaccard(runs[i], runs[j]) for i in range(0, 700, 9) for j in range(700) if i // 2 != j // 2) < 0.78
+    found = near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    heads = {r.copy_class: r.doc_id for r in found if r.first_copy}
+    assert {r.doc_id: heads[r.copy_class] for r in found} == {i: i - i % 2 for i in range(700)}
+
+
 def test_no_link_is_lost_in_groups_of_unlike_copies(spark):
     """Versions of a text that drift apart, so that many are unlike most others of their group."""
     texts = []

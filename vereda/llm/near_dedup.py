@@ -3,16 +3,15 @@
 A text is its runs of five words, weighted by how often it holds them and by how
 rare they are in the corpus.  Improved consistent weighted sampling picks one
 run of a text for each of a series of seeds, so that two texts pick the same run
-with a probability equal to their weighted Jaccard similarity.  Texts that agree
-on all picks of a band are compared in full, and links of similar texts join
-them into classes.
+with a probability equal to their weighted Jaccard similarity.  Texts that agree on all picks of a band are compared, and
+links of similar texts join them into classes.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vereda.llm.texts import once, row_key, stored, words
@@ -22,8 +21,10 @@ RUN_WORDS = 5
 SIMILAR = 0.8
 #: Texts meet if they agree on all picks of one band.
 BANDS, PICKS = 20, 5
-#: Texts of a band are split by up to so many further picks, in two ways.
-FINER = 6
+#: Numbers of 64 bits in the sketch of a text.
+SKETCH = 8
+#: Texts of a band that one task compares others with.
+BLOCK = 512
 #: Runs held by a smaller share of the documents all weigh the same.
 COMMON = 0.01
 #: Random draws for each pick; a run uses those that its hash names.
@@ -69,6 +70,15 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return float(shared / max(a[1].sum() + b[1].sum() - shared, 1e-12))
 
 
+def sketch(runs: np.ndarray) -> np.ndarray:
+    """For each of some cells, whether an odd number of the runs fall into it, as bits of a few integers.
+
+    Two sketches differ in no more bits than there are runs that only one of the texts holds.
+    """
+    cells = np.bincount((runs >> np.uint64(40)).astype(np.int64) % (64 * SKETCH), minlength=64 * SKETCH)
+    return np.packbits((cells & 1).astype(np.uint8)).view(np.int64)
+
+
 class Sampler:
     """Picks one run of a text for each of a series of seeds."""
 
@@ -113,7 +123,7 @@ class Sampler:
 
 
 def common_runs(texts: DataFrame, rows: int) -> Weights:
-    """Document frequencies of the runs that at least a share ``COMMON`` of all ``rows`` of ``texts`` (``hashes``) hold.
+    """Weights by the runs that at least a share ``COMMON`` of all ``rows`` of ``texts`` (``hashes``) hold.
 
     All five words of such a run are as common themselves.  So words are counted
     first, and then only the runs made of common words.  Both lists are bounded:
@@ -165,88 +175,124 @@ def classes(links: DataFrame) -> DataFrame:
             return labels
 
 
-def meetings(met: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) of texts to compare, from the bands that they share.
+def may_be_similar(a: str, b: str, similar: float) -> Column:
+    """Whether two texts can be similar by their sketches; false only if they can't.
+
+    What one text alone holds weighs a bounded share of both, and at least the
+    lightest run for each bit that differs.
+    """
+    differ = sum(F.bit_count(F.col(f"{a}.m{i}").bitwiseXOR(F.col(f"{b}.m{i}"))) for i in range(SKETCH))
+    most = (1 - similar) / (1 + similar) * (F.col(f"{a}.weight") + F.col(f"{b}.weight"))
+    return differ * F.least(f"{a}.lightest", f"{b}.lightest") <= most + 1e-6
+
+
+def first_meetings(met: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of each text and the smallest key of each band (``text_key``, ``band``)."""
+    ends = met.groupBy("band").agg(F.min("text_key").alias("a"))
+    return met.join(ends, "band").select("a", F.col("text_key").alias("b")).where("a != b").distinct()
+
+
+def other_meetings(met: DataFrame, labels: DataFrame, sketches: DataFrame, similar: float) -> DataFrame:
+    """All pairs of texts that share a band, aren't in one class yet and may be similar.
 
-    ``met`` has ``text_key``, ``band`` and ``further``, a byte for each of some more
-    picks.  A band is split by none, one, two ... of the further picks.  Similar
-    texts mostly agree on those and texts that share just a passage soon don't,
-    so similar ones end up in small groups.  Each text is paired with the two
-    ends of its groups; so pairs grow with the texts, not with the square of a group.
+    One of the two is always outside the largest class of the band, so the
+    members of a large class aren't compared with each other.  Large bands are
+    dealt out in blocks.
     """
-    shared = met.groupBy("band").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high")).where("low < high")
-    depths = f"transform(sequence(0, {FINER}), n -> xxhash64(band, way, n, substring(further, way + 1, n)))"
-    parts = F.expr(f"flatten(transform(array(0, {FINER}), way -> {depths}))")
-    rows = met.join(stored(shared.select("band"), "shared-bands"), "band").select("text_key", F.explode(parts).alias("part"))
-    rows = stored(rows, "band-parts")
-    # one order for all groups, so that a large class meets the same few ends again and again
-    ends = rows.groupBy("part").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high"))
-    ends = stored(ends.where("low != high"), "part-ends")
-    pairs = rows.join(ends, "part").select("text_key", F.explode(F.array("low", "high")).alias("other")).where("text_key != other")
-    return pairs.select(F.least("text_key", "other").alias("a"), F.greatest("text_key", "other").alias("b")).distinct()
+    rows = met.join(labels.withColumnRenamed("node", "text_key"), "text_key", "left")
+    rows = stored(rows.select("band", "text_key", F.coalesce("label", "text_key").alias("label")), "labelled-bands")
+    parts = rows.groupBy("band", "label").agg(F.count("*").alias("size"))
+    parts = parts.groupBy("band").agg(F.max_by("label", F.struct("size", "label")).alias("main"), F.sum("size").alias("size"), F.count("*").alias("n"))
+    parts = stored(parts.where("n > 1").select("band", "main", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks")), "mixed-bands")
+    rows = stored(rows.join(parts, "band").join(sketches, "text_key"), "sketched-bands")
+    left = rows.where("label != main").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    right = rows.withColumn("block", F.pmod(F.xxhash64("text_key"), F.col("blocks")).cast("int"))
+    both = (F.col("l.band") == F.col("r.band")) & (F.col("l.block") == F.col("r.block")) & (F.col("l.label") != F.col("r.label"))
+    both &= (F.col("r.label") == F.col("r.main")) | (F.col("l.text_key") < F.col("r.text_key"))
+    pairs = left.alias("l").join(right.alias("r").hint("merge"), both & may_be_similar("l", "r", similar))
+    return pairs.select(F.least("l.text_key", "r.text_key").alias("a"), F.greatest("l.text_key", "r.text_key").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     """Add ``copy_class`` and ``first_copy`` to the rows of ``docs`` (``doc_id``, ``text``).
 
     Rows have the same ``copy_class`` if a chain of texts leads from one to the
-    other in which neighbours have a weighted Jaccard similarity of ``similar``
-    or more.  ``first_copy`` marks one row of each class, that with the smallest
+    other in which neighbours have a Jaccard similarity of ``similar`` or more.  ``first_copy`` marks one row of each class, that with the smallest
     id.  Words are compared in lower case.  Texts that differ in nothing else
     are equal; a null text is like an empty one, and texts without words have
     no copies but each other.  Repeated rows are copies; of rows that agree in
     id and text only one is first.  Input columns with these names are replaced.
 
-    Equal texts are told by a hash and take part once.  Texts that share a band
-    are compared with some others of it, not with all (see ``meetings``).
+    Equal texts are told by a hash and take part once.  Each text is first
+    compared with one other of each of its bands.  That joins most classes; then
+    all pairs of a band that are still apart are compared.
     """
     key = row_key(F.col("doc_id"), F.col("text"))
     found = F.transform(words(F.lower("text")), lambda w: F.xxhash64(w))
-    texts = once(docs.select("doc_id", key.alias("row_key"), "text"), hashes=found).select("doc_id", "row_key", "hashes")
-    texts = stored(texts, "word-hashes")  # read four times below
-    weights = common_runs(texts, texts.count())
-    sampler = Sampler(BANDS * PICKS)
-
-    @F.arrow_udf("struct<bands array<bigint>, marks binary>")
-    def bands(rows: pa.Array) -> pa.Array:
-        made, marks = [], []
-        for row in rows:
-            picks = sampler.pick(*weights.of(row.values.to_numpy(zero_copy_only=False))) if len(row) else np.zeros(0, np.uint64)
-            mixed = np.zeros(BANDS if len(picks) else 0, np.uint64)
-            for k in range(PICKS if len(picks) else 0):
-                mixed = (mixed ^ picks[k::PICKS]) * np.uint64(0xD6E8FEB86659FD93)
-                mixed ^= mixed >> np.uint64(32)
-            made.append((mixed + np.arange(len(mixed), dtype=np.uint64)).astype(np.int64))
-            marks.append((picks[::PICKS] & np.uint64(255)).astype(np.uint8).tobytes())
-        return pa.StructArray.from_arrays([pa.array(made, pa.list_(pa.int64())), pa.array(marks, pa.binary())], ["bands", "marks"])
-
+    texts = once(docs.select("doc_id", key.alias("row_key"), "text"), hashes=found)
     text_key = F.md5(F.array_join(F.col("hashes").cast("array<string>"), " "))
-    rows = texts.select("row_key", "doc_id", text_key.alias("text_key"), bands("hashes").alias("made"))
-    rows = stored(rows.select("row_key", "doc_id", "text_key", "made.*"), "text-bands")
+    texts = texts.select("doc_id", "row_key", "hashes", text_key.alias("text_key"), F.monotonically_increasing_id().alias("row_id"))
+    texts = stored(texts, "word-hashes")  # read several times below
 
     # one row stands for all that have its text
-    first = rows.groupBy("text_key").agg(F.min("row_key").alias("row_key"))
-    met = rows.join(first, ["text_key", "row_key"]).dropDuplicates(["text_key"]).select("text_key", "marks", F.posexplode("bands").alias("nth", "band"))
-    # the first picks of the other bands, from the next one on
-    met = stored(met.select("text_key", "band", F.expr(f"substring(concat(marks, marks), nth + 2, {BANDS - 1})").alias("further")), "bands")
-    pairs = stored(meetings(met), "similar-pairs")
-
-    @F.arrow_udf("boolean")
-    def alike(left: pa.Array, right: pa.Array) -> pa.Array:
-        array = lambda row: weights.of(row.values.to_numpy(zero_copy_only=False))
-        return pa.array([similarity(array(a), array(b)) >= similar for a, b in zip(left, right)], pa.bool_())
+    first = stored(texts.groupBy("text_key").agg(F.min("row_id").alias("first_id"), F.count("*").alias("rows")), "first-rows")
+    again = texts.select("text_key", "row_id").join(first.where("rows > 1"), "text_key").where("row_id != first_id")
+    different = texts.join(stored(again.select("row_id"), "repeated-texts"), "row_id", "left_anti").select("text_key", "hashes")
+    weights = common_runs(different, first.count())
+    sampler = Sampler(BANDS * PICKS)
+    marks = [f"m{i}" for i in range(SKETCH)]
 
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct()
-    involved = stored(involved.join(first, "text_key"), "compared-texts")
-    compared = stored(texts.join(involved, "row_key").select("text_key", "hashes").dropDuplicates(["text_key"]), "compared-words")
-    left = compared.select(F.col("text_key").alias("a"), F.col("hashes").alias("left"))
-    right = compared.select(F.col("text_key").alias("b"), F.col("hashes").alias("right"))
+    def banded(picks: np.ndarray) -> np.ndarray:
+        mixed = np.zeros(BANDS, np.uint64)
+        for k in range(PICKS):
+            mixed = (mixed ^ picks[k::PICKS]) * np.uint64(0xD6E8FEB86659FD93)
+            mixed ^= mixed >> np.uint64(32)
+        return (mixed + np.arange(BANDS, dtype=np.uint64)).astype(np.int64)
 
-    # the words take far more memory than their files suggest, so they are never broadcast
-    links = pairs.join(left.hint("merge"), "a").join(right.hint("merge"), "b").where(alike("left", "right")).select("a", "b")
+    @F.arrow_udf(f"struct<bands array<bigint>, weight double, lightest double, {', '.join(f'{m} bigint' for m in marks)}>")
+    def bands(rows: pa.Array) -> pa.Array:
+        made, sums, least, sketches = [], [], [], np.zeros((len(rows), SKETCH), np.int64)
+        for n, row in enumerate(rows):
+            runs, weight = weights.of(row.values.to_numpy(zero_copy_only=False))
+            made.append(banded(sampler.pick(runs, weight)) if len(runs) else np.zeros(0, np.int64))
+            sums.append(weight.sum())
+            least.append(weight.min(initial=np.inf))
+            sketches[n] = sketch(runs)
+        columns = [pa.array(made, pa.list_(pa.int64())), pa.array(sums, pa.float64()), pa.array(least, pa.float64()), *map(pa.array, sketches.T.copy())]
+        return pa.StructArray.from_arrays(columns, ["bands", "weight", "lightest", *marks])
+
+    rows = stored(different.select("text_key", bands("hashes").alias("made")).select("text_key", "made.*"), "text-bands")
+    met = rows.select("text_key", F.explode("bands").alias("band"))
+    shared = stored(met.groupBy("band").count().where("count > 1").select("band"), "shared-bands")
+    met = stored(met.join(shared, "band"), "bands")
 
-    labels = classes(links).select(F.col("node").alias("text_key"), "label")
-    rows = rows.select("row_key", "doc_id", "text_key").join(labels, "text_key", "left")
+    @F.arrow_udf("boolean")
+    def alike(a: pa.Array, b: pa.Array, left: pa.Array, right: pa.Array) -> pa.Array:
+        known = {}
+
+        def weighed(name: str, row: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
+            if name not in known:
+                known[name] = weights.of(row.values.to_numpy(zero_copy_only=False))
+            return known[name]
+
+        pairs = zip(a.to_pylist(), b.to_pylist(), left, right)
+        return pa.array([similarity(weighed(a, x), weighed(b, y)) >= similar for a, b, x, y in pairs], pa.bool_())
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        pairs = stored(pairs, "pairs")
+        involved = stored(pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct(), "compared-texts")
+        compared = stored(different.join(involved, "text_key"), "compared-words")
+        left = compared.select(F.col("text_key").alias("a"), F.col("hashes").alias("left"))
+        right = compared.select(F.col("text_key").alias("b"), F.col("hashes").alias("right"))
+        # the words take far more memory than their files suggest, so they are never broadcast
+        joined = pairs.join(left.hint("merge"), "a").join(right.hint("merge"), "b")
+        return joined.where(alike("a", "b", "left", "right")).select("a", "b")
+
+    labels = classes(linked(first_meetings(met)))
+    more = linked(other_meetings(met, labels, rows.drop("bands"), similar))
+    labels = classes(labels.select(F.col("node").alias("a"), F.col("label").alias("b")).union(more))
+    labels = labels.withColumnRenamed("node", "text_key")
+    rows = texts.select("row_key", "doc_id", "text_key").join(labels, "text_key", "left")
     rows = stored(rows.select("row_key", "doc_id", F.coalesce("label", "text_key").alias("copy_class")).distinct(), "copy-classes")
     heads = rows.groupBy("copy_class").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("head"))
     marked = rows.join(stored(heads, "first-copies"), "copy_class")
