@@ -174,13 +174,15 @@ def test_no_link_is_lost_in_groups_of_unlike_copies(spark):
     runs = [Counter(tuple(t.split()[i : i + 5]) for i in range(116)) for t in texts]
     held = Counter(run for r in runs for run in r)
     rare = -math.log(0.01)
-    weights = [{k: n * (-math.log(held[k] / len(texts)) / rare if held[k] > 1 else 1) for k, n in r.items()} for r in runs]
+    smooth = lambda k: (1 - math.log(held[k] / len(texts)) / rare) / 2 if held[k] > 1 else 1
+    weights = [{k: n * smooth(k) for k, n in r.items()} for r in runs]
     label = list(range(len(texts)))
     for a, left in enumerate(weights):
         for b in range(a):
             right = weights[b]
             shared = sum(min(w, right[k]) for k, w in left.items() if k in right)
-            if shared / (sum(left.values()) + sum(right.values()) - shared) >= 0.8 and label[a] != label[b]:
+            similar = shared / (sum(left.values()) + sum(right.values()) - shared) >= 0.8 or plain_jaccard(left, right) >= 0.8
+            if similar and label[a] != label[b]:
                 old, new = max(label[a], label[b]), min(label[a], label[b])
                 label = [new if x == old else x for x in label]
     assert 6 < len(set(label)) < len(texts) - 20
@@ -211,6 +213,15 @@ def test_near_copies_are_linked_and_others_are_not(spark):
     assert {r.doc_id for r in found if r.first_copy} == {min(c) for c in want}
 
 
+def test_versions_of_a_frequent_text_are_linked(spark):
+    """Made-up rows of which a third are copies of one text; two more differ from it in a few words."""
+    base = prose(800, 200).split()
+    edited = [[w if i not in places else f"edit{i}" for i, w in enumerate(base)] for places in ({50, 120}, {30, 90, 160})]
+    texts = [" ".join(w) for w in [base] * 40 + edited] + [prose(i + 900, 200) for i in range(80)]
+    found = near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found if r.first_copy} == {0, *range(42, 122)}
+
+
 def test_a_chain_of_links_is_one_component(spark):
     links = [(f"{i:03}", f"{i + 1:03}") for i in range(40)] + [("x", "y")]
     labels = {r.node: r.label for r in near_dedup.classes(spark.createDataFrame(links, "a string, b string")).collect()}

@@ -3,7 +3,8 @@
 A text is its runs of five words, weighted by how often it holds them and by how
 rare they are in the corpus.  Improved consistent weighted sampling picks one
 run of a text for each of a series of seeds, so that two texts pick the same run
-with a probability equal to their weighted Jaccard similarity.  Texts that agree on all picks of a band are compared, and
+with a probability equal to their weighted Jaccard similarity.  The same is done
+with equal weights.  Texts that agree on all picks of a band are compared, and
 links of similar texts join them into classes.
 """
 
@@ -11,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vereda.llm.texts import once, row_key, stored, words
@@ -25,7 +26,7 @@ BANDS, PICKS = 20, 5
 SKETCH = 8
 #: Texts of a band that one task compares others with.
 BLOCK = 512
-#: Runs held by a smaller share of the documents all weigh the same.
+#: Runs held by a smaller share of the different texts all weigh the same.
 COMMON = 0.01
 #: Random draws for each pick; a run uses those that its hash names.
 DRAWS = 1 << 12
@@ -47,15 +48,17 @@ def shingles(hashes: np.ndarray) -> np.ndarray:
 
 
 class Weights:
-    """Weights of runs: times in the text, times the inverse document frequency.
+    """Weights of runs: times in the text, times the smoothed inverse document frequency.
 
     ``common`` are the hashes of the runs that at least a share ``COMMON`` of all
-    documents hold, sorted, and ``shares`` their shares.
+    different texts hold, sorted, and ``shares`` their shares.  A run that all
+    hold still weighs half as much as a rare one, so that the many versions of a
+    text don't make what they share too light against their edits.
     """
 
     def __init__(self, common: np.ndarray, shares: np.ndarray):
         self.common = np.append(common, np.uint64(2**64 - 1))
-        self.idf = np.append(-np.log(np.minimum(shares, 0.999)), -np.log(COMMON)) / -np.log(COMMON)
+        self.idf = np.append((1 + np.log(np.minimum(shares, 1.0)) / np.log(COMMON)) / 2, 1.0)
 
     def of(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         runs, times = np.unique(shingles(hashes), return_counts=True)
@@ -64,10 +67,11 @@ class Weights:
 
 
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
-    """The weighted Jaccard similarity of two texts' runs and weights."""
+    """The Jaccard similarity of two texts' runs, weighted or plain, whichever is larger."""
     _, left, right = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
     shared = np.minimum(a[1][left], b[1][right]).sum()
-    return float(shared / max(a[1].sum() + b[1].sum() - shared, 1e-12))
+    weighted = shared / max(a[1].sum() + b[1].sum() - shared, 1e-12)
+    return float(max(weighted, len(left) / max(len(a[0]) + len(b[0]) - len(left), 1)))
 
 
 def sketch(runs: np.ndarray) -> np.ndarray:
@@ -217,7 +221,8 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     """Add ``copy_class`` and ``first_copy`` to the rows of ``docs`` (``doc_id``, ``text``).
 
     Rows have the same ``copy_class`` if a chain of texts leads from one to the
-    other in which neighbours have a Jaccard similarity of ``similar`` or more.  ``first_copy`` marks one row of each class, that with the smallest
+    other in which neighbours have a Jaccard similarity of ``similar`` or more,
+    weighted or plain.  ``first_copy`` marks one row of each class, that with the smallest
     id.  Words are compared in lower case.  Texts that differ in nothing else
     are equal; a null text is like an empty one, and texts without words have
     no copies but each other.  Repeated rows are copies; of rows that agree in
@@ -254,7 +259,9 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
         made, sums, least, sketches = [], [], [], np.zeros((len(rows), SKETCH), np.int64)
         for n, row in enumerate(rows):
             runs, weight = weights.of(row.values.to_numpy(zero_copy_only=False))
-            made.append(banded(sampler.pick(runs, weight)) if len(runs) else np.zeros(0, np.int64))
+            equal = np.ones(len(runs))
+            ways = [equal] if (weight == 1).all() else [equal, weight]
+            made.append(np.unique([banded(sampler.pick(runs, way)) for way in ways]) if len(runs) else np.zeros(0, np.int64))
             sums.append(weight.sum())
             least.append(weight.min(initial=np.inf))
             sketches[n] = sketch(runs)
