@@ -222,6 +222,16 @@ def test_versions_of_a_frequent_text_are_linked(spark):
     assert {r.doc_id for r in found if r.first_copy} == {0, *range(42, 122)}
 
 
+def test_one_of_repeated_rows_is_first(spark, tmp_path):
+    rows = [(1, "one text that is repeated here")] * 3 + [(2, "one text that is repeated here"), (3, "another"), (None, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_dedup.near_duplicates(docs).where("first_copy").collect()
+    assert sorted(str(r.doc_id) for r in found) == ["1", "3", "None"]
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = near_dedup.document_copies(spark, str(tmp_path)).collect()
+    assert sorted((str(r.doc_id), str(r.class_id)) for r in found) == [("1", "1")] * 3 + [("2", "1"), ("3", "3")] + [("None", "None")] * 2
+
+
 def test_a_chain_of_links_is_one_component(spark):
     links = [(f"{i:03}", f"{i + 1:03}") for i in range(40)] + [("x", "y")]
     labels = {r.node: r.label for r in near_dedup.classes(spark.createDataFrame(links, "a string, b string")).collect()}

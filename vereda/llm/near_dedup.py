@@ -306,6 +306,9 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     marked = marked.select("row_key", "copy_class", (F.col("row_key") == F.col("head.row_key")).alias("first_copy"))
     kept = [c for c in docs.columns if c not in ("copy_class", "first_copy")]
     result = docs.select(F.struct(*docs.columns).alias("row"), key.alias("row_key")).join(marked, "row_key")
+    # repeated rows share a key
+    nth = F.row_number().over(Window.partitionBy("row_key").orderBy("first_copy"))
+    result = result.withColumn("nth", nth).withColumn("first_copy", F.col("first_copy") & (F.col("nth") == 1))
     return result.select(*(F.col("row")[c].alias(c) for c in kept), "copy_class", "first_copy")
 
 
