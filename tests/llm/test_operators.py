@@ -110,6 +110,15 @@ def test_edited_texts_and_likeness(spark):
     assert min(shared) > 0
 
 
+def test_unlike_short_texts_have_unlike_fingerprints(spark):
+    texts = ["", None, *(prose(s, n) for n in range(1, 8) for s in range(100 * n, 100 * n + 12))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: tuple(r.anchors) for r in fingerprints.with_anchors(docs, "text", "anchors").collect()}
+    assert found[0] == found[1] == ()
+    assert all(found[i] for i in range(2, len(texts)))
+    assert len({found[i] for i in range(2, len(texts))}) == len(set(texts[2:]))
+
+
 def test_quality_counts_equal_brute_force(spark):
     texts = [prose(s, 60) + "\n" + ("a b c d e f g h i " * (s % 4)) + "\n#|x\n#|x\n" for s in range(12)] + ["w " * 30, "a b c d e f g h\na b c d e f g h"]
     rows = quality.judged(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()

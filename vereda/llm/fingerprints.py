@@ -22,8 +22,8 @@ RUN_WORDS = 5
 def with_anchors(docs: DataFrame, text: str, to: str) -> DataFrame:
     """Add the anchors of a text column, distinct and in order, as an array of integers.
 
-    A text of one to four words has one anchor, made of all its words; a null
-    text or one without words has none.
+    A text with words but without such a run has one anchor, made of all its
+    words; a null text or one without words has none.
     """
     rows = once(docs, _hashes=word_hashes(F.col(text)))
     starts = F.sequence(F.lit(0), F.size("_hashes") - RUN_WORDS)
@@ -33,8 +33,10 @@ def with_anchors(docs: DataFrame, text: str, to: str) -> DataFrame:
         return F.when(F.least(run[0], run[-1]) <= F.least(*run[1:-1]), F.hash(*run))
 
     found = F.array_distinct(F.array_compact(F.transform(starts, anchor)))
-    short = F.when(F.size("_hashes") > 0, F.array(F.hash("_hashes"))).otherwise(F.array().cast("array<int>"))
-    return once(rows, **{to: F.when(F.size("_hashes") >= RUN_WORDS, found).otherwise(short)}).drop("_hashes")
+    none = F.array().cast("array<int>")
+    rows = once(rows, _found=F.when(F.size("_hashes") >= RUN_WORDS, found).otherwise(none))
+    whole = F.when(F.size("_hashes") > 0, F.array(F.hash("_hashes"))).otherwise(none)
+    return rows.withColumn(to, F.when(F.size("_found") > 0, F.col("_found")).otherwise(whole)).drop("_hashes", "_found")
 
 
 def as_text(anchors: Column) -> Column:
