@@ -266,6 +266,13 @@ def test_secrets_and_their_owners(spark):
     assert rows[3] == rows[4] == rows[5] == []
 
 
+def test_copied_private_keys_are_reported(spark):
+    # the key is made up for the test
+    text = "-----BEGIN RSA " + "PRIVATE KEY-----\nMIIabc0123456789\n"
+    docs = spark.createDataFrame([(0, "a", text), (1, "b", text)], "doc_id long, source string, text string")
+    assert [[(s.kind, s.owners, s.live) for s in r.secrets] for r in credentials.with_secrets(docs).collect()] == [[("key", 2, False)]] * 2
+
+
 def test_word_pair_model(spark):
     texts = [prose(s % 9, 40) for s in range(30)] + [None, "", "Ab aB"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")

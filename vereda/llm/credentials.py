@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from vereda.llm.texts import row_key, stored
 from vereda.sources.tables import read_table
 
-#: Kinds of spans in their order at the same place.  The last two count only if they look live.
+#: Kinds of spans in their order at the same place.  The last has no telling form and counts only if it looks live.
 KINDS = ("assign", "access", "hex", "key", "mixed")
 BASE_KINDS = KINDS[:3]
 
@@ -69,7 +69,7 @@ def with_secrets(docs: DataFrame, owner: str = "source", max_owners: int = 1) ->
     the hash ``secret``, the ``documents`` and ``owners`` (values of the column
     ``owner``; null is one) that hold the same secret anywhere, and ``live``, true
     if no more than ``max_owners`` do.  Strings without a telling name or form
-    are only reported if they look live.  A null or empty text has no spans;
+    (``mixed``) are only reported if they look live.  A null or empty text has no spans;
     repeated rows count as documents of their own.  An input column ``secrets``
     is replaced.
     """
@@ -87,7 +87,7 @@ def with_secrets(docs: DataFrame, owner: str = "source", max_owners: int = 1) ->
     live = F.col("owners") <= max_owners
     kind = F.get(F.array(*map(F.lit, KINDS)), F.col("kind"))
     span = F.struct("at", F.col("kind").alias("rank"), "end", kind.alias("kind"), "secret", "documents", "owners", live.alias("live"))
-    judged = seen.join(held, "secret").where((F.col("kind") < len(BASE_KINDS)) | live)
+    judged = seen.join(held, "secret").where((F.col("kind") != KINDS.index("mixed")) | live)
     judged = judged.groupBy("key").agg(F.sort_array(F.collect_set(span)).alias("secrets"))
     rows = docs.select(F.struct(*docs.columns).alias("row"), key.alias("key")).join(judged, "key", "left")
     kept = [F.col("row")[c].alias(c) for c in docs.columns if c != "secrets"]
