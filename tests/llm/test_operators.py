@@ -294,6 +294,33 @@ def test_word_pair_model(spark):
     assert math.isclose(sum(10**x for x in after) + 10**unseen, 1, rel_tol=1e-6)
 
 
+def test_scores_equal_a_brute_force_model_of_triples(spark):
+    texts = [prose(s % 9, 25, "abc") for s in range(30)] + ["", "a b a b c", "new words here a b"]
+    triples = lambda t: list(zip(*(["", "", *WORD.findall(t), ""][k:] for k in range(3))))
+    three = Counter(x for t in texts[:-1] for x in triples(t))
+    two = Counter()
+    for (_, v, w), n in three.items():
+        two[v, w] += 1 if v else n
+    one = Counter(w for _, w in two)
+    taken = lambda counts: [0, *perplexity.discounts(*(sum(c == n for c in counts.values()) for n in (1, 2, 3, 4)))]
+    cuts = [taken(c) for c in (one, two, three)]
+
+    def probability(counts, cut, context, word, lower):
+        after = [n for key, n in counts.items() if key[:-1] == context]
+        n = counts[*context, word]
+        return (n - cut[min(n, 3)] + sum(cut[min(m, 3)] for m in after) * lower) / sum(after) if after else lower
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = perplexity.learned(docs.where(docs.doc_id < len(texts) - 1).select("text"))
+    for r in perplexity.with_scores(docs, model).where("doc_id > 27").collect():
+        want = 0
+        for u, v, w in triples(r.text):
+            spare = sum(cuts[0][min(n, 3)] for n in one.values()) / len(two)
+            p = (one[w] - cuts[0][min(one[w], 3)]) / len(two) + spare / (len(one) + 1)
+            want += math.log10(probability(three, cuts[2], (u, v), w, probability(two, cuts[1], (v,), w, p)))
+        assert math.isclose(r.score, want, rel_tol=1e-9)
+
+
 def test_permutation_is_one_to_one(spark):
     from pyspark.sql import functions as F
 

@@ -1,12 +1,11 @@
-"""Scoring texts with an interpolated modified Kneser-Ney model of word pairs.
+"""Scoring texts with an interpolated modified Kneser-Ney model of word triples.
 
-Spark counts the pairs.  Each task reduces its texts to sorted arrays of hashes
+Spark counts the triples.  Each task reduces its texts to sorted arrays of hashes
 and counts, dealt out by hash into shards; one task merges each shard and writes
 its arrays below the shared folder.  Workers map these files into memory to
 score texts, so a model larger than a worker's memory still works.
 
-Pairs seen once aren't stored: their share of a context's probability goes to
-the words' own probabilities, so that all still sums to one.
+Most triples occur once; of these only the hashes are stored, without a count.
 """
 
 from __future__ import annotations
@@ -29,15 +28,18 @@ from vereda.sources.tables import read_table
 #: The end of a text, which also stands before its first word.
 END = np.int64(7)
 #: Bytes of text for each shard of the counts.
-SHARD_BYTES = 24_000_000
+SHARD_BYTES = 8_000_000
 #: Words that are counted or scored at a time.
 SLICE = 1 << 20
 
-#: What is counted of a word: how often it occurs, the words seen before it, and
-#: those seen after it once, twice and more often, of these three and four times.
-COUNTED = ("count", "before", "once", "twice", "more", "three", "four")
-PAIR = np.dtype([("before", "<i8"), ("word", "<i8"), ("count", "<i8")])
-STATS = np.dtype([("word", "<i8"), *((name, "<i8") for name in COUNTED)])
+#: What is counted of a word: how often it occurs, and the words seen before it.
+#: Of a word or pair as a context: the sum of the counts of what follows, and how
+#: many of these counts are one, two and more, of these three and four.
+COUNTED = ("count", "before", "total", "once", "twice", "more", "three", "four")
+CONTEXT = COUNTED[2:6]
+TRIPLE = np.dtype([("first", "<i8"), ("before", "<i8"), ("word", "<i8"), ("count", "<i8")])
+#: ``words`` is the length of the context: 1 for a word, 2 for the hash of a pair.
+STATS = np.dtype([("words", "<i8"), ("word", "<i8"), *((name, "<i8") for name in COUNTED)])
 
 
 def portions(rows: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -65,6 +67,18 @@ def previous(words: np.ndarray) -> np.ndarray:
     return np.concatenate([[END], words[:-1]])
 
 
+def last_but_one(words: np.ndarray) -> np.ndarray:
+    """The word before the previous one; ends stand before the first word of a text."""
+    return np.where(previous(words) == END, END, previous(previous(words)))
+
+
+def followers(rows: np.ndarray, counts: np.ndarray) -> None:
+    """Fill in what ``rows`` tell of a context, one row for each word that follows it."""
+    rows["total"], rows["more"] = counts, counts > 2
+    for name, n in (("once", 1), ("twice", 2), ("three", 3), ("four", 4)):
+        rows[name] = counts == n
+
+
 def summed(rows: np.ndarray, keys: tuple[str, ...]) -> np.ndarray:
     """Add up the rows that agree in ``keys``, and sort by them."""
     rows = rows[np.lexsort([rows[k] for k in reversed(keys)])]
@@ -106,6 +120,16 @@ def save(path: str, array: np.ndarray) -> None:
     os.replace(part, path)
 
 
+def save_counts(folder: str, kind: str, shard: int, keys: np.ndarray, counts: np.ndarray) -> None:
+    """Write sorted keys and their counts, a row each; of those that begin with 1 only the keys."""
+    order = np.argsort(keys)
+    keys, counts = keys[order], counts[order]
+    often = counts[:, 0] > 1
+    save(f"{folder}/{kind}-single-{shard}.npy", keys[~often])
+    save(f"{folder}/{kind}s-{shard}.npy", keys[often])
+    save(f"{folder}/{kind}-counts-{shard}.npy", counts[often].astype(np.int64 if counts.max(initial=0) >> 31 else np.int32))
+
+
 @dataclass(frozen=True)
 class Model:
     """Where the arrays of a model lie, and what holds for all its words."""
@@ -115,7 +139,8 @@ class Model:
     total: int
     distinct: int
     pairs: int
-    after: tuple[float, float, float]
+    after_two: tuple[float, float, float]
+    after_one: tuple[float, float, float]
     alone: tuple[float, float, float]
     spare: float
 
@@ -140,51 +165,58 @@ def learned(texts: DataFrame) -> Model:
         raise ValueError("the model is mapped into memory, so the shared folder must be mounted on all workers")
     folder = where.path
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words, _ in portions(batch.column(0)):
-                rows = np.empty(len(words), PAIR)
-                rows["before"], rows["word"], rows["count"] = previous(words), words, 1
-                rows = summed(rows, ("before", "word"))
+                rows = np.empty(len(words), TRIPLE)
+                rows["first"], rows["before"], rows["word"], rows["count"] = last_but_one(words), previous(words), words, 1
+                rows = summed(rows, ("before", "word", "first"))
                 yield dealt(rows, pair_hash(rows["before"], rows["word"]) % np.uint64(shards))
 
-    def merge_pairs(table: pa.Table) -> pa.Table:
+    def merge_triples(table: pa.Table) -> pa.Table:
         shard = table.column("shard")[0].as_py()
-        rows = summed(gathered(table, PAIR), ("before", "word"))
-        often = rows[rows["count"] > 1]
-        keys = pair_hash(often["before"], often["word"])
-        order = np.argsort(keys)
+        rows = summed(gathered(table, TRIPLE), ("before", "word", "first"))
         os.makedirs(folder, exist_ok=True)
-        save(f"{folder}/pairs-{shard}.npy", keys[order])
-        save(f"{folder}/pair-counts-{shard}.npy", often["count"][order].astype(np.int32))
-        stats = np.zeros(2 * len(rows), STATS)
-        ahead, behind = stats[: len(rows)], stats[len(rows) :]
-        ahead["word"], ahead["count"] = rows["before"], rows["count"]
-        for name, n in (("once", 1), ("twice", 2), ("three", 3), ("four", 4)):
-            ahead[name] = rows["count"] == n
-        ahead["more"] = rows["count"] > 2
-        behind["word"], behind["before"] = rows["word"], 1
-        stats = summed(stats, ("word",))
+        keys = pair_hash(rows["before"], rows["word"])
+        save_counts(folder, "triple", shard, pair_hash(rows["first"], keys), rows["count"][:, None])
+        starts = np.flatnonzero(np.concatenate([[True], (rows["before"][1:] != rows["before"][:-1]) | (rows["word"][1:] != rows["word"][:-1])]))
+        pairs, times = rows[starts], np.add.reduceat(rows["count"], starts)
+        # nothing but an end stands before an end, so there the pair itself is counted
+        kinds = np.where(pairs["before"] == END, times, np.diff(np.append(starts, len(rows))))
+        save_counts(folder, "pair", shard, keys[starts], kinds[:, None])
+        long = np.zeros(len(rows), STATS)
+        long["words"], long["word"] = 2, pair_hash(rows["first"], rows["before"]).view(np.int64)
+        followers(long, rows["count"])
+        short = np.zeros(2 * len(pairs), STATS)
+        short["words"] = 1
+        ahead, behind = short[: len(pairs)], short[len(pairs) :]
+        ahead["word"], behind["word"], behind["before"], behind["count"] = pairs["before"], pairs["word"], 1, times
+        followers(ahead, kinds)
+        stats = summed(np.concatenate([long, short]), ("words", "word"))
         return pa.Table.from_batches([dealt(stats, stats["word"].astype(np.uint64) % np.uint64(shards))])
 
-    def merge_words(table: pa.Table) -> pa.Table:
+    def merge_stats(table: pa.Table) -> pa.Table:
         shard = table.column("shard")[0].as_py()
-        rows = summed(gathered(table, STATS), ("word",))
+        rows = summed(gathered(table, STATS), ("words", "word"))
+        pairs, rows = rows[rows["words"] == 2], rows[rows["words"] == 1]
+        save_counts(folder, "context", shard, pairs["word"].astype(np.uint64), np.stack([pairs[name] for name in CONTEXT], axis=1))
         rows = rows[np.argsort(rows["word"].astype(np.uint64))]
         save(f"{folder}/words-{shard}.npy", rows["word"].astype(np.uint64))
-        save(f"{folder}/word-counts-{shard}.npy", np.stack([rows[name] for name in COUNTED[:5]], axis=1))
-        sums = [len(rows), *(int(rows[name].sum()) for name in COUNTED), *(int((rows["before"] == n).sum()) for n in (1, 2, 3, 4))]
-        return pa.table({"sums": pa.array([sums + [int((rows["before"] > 2).sum())]], pa.list_(pa.int64()))})
+        save(f"{folder}/word-counts-{shard}.npy", np.stack([rows[name] for name in COUNTED[:6]], axis=1))
+        many = lambda found: [int(found[name].sum()) for name in ("once", "twice", "three", "four")]
+        kinds = [int((rows["before"] == n).sum()) for n in (1, 2, 3, 4)]
+        sums = [len(rows), int(rows["count"].sum()), int(rows["before"].sum()), *many(pairs), *many(rows), *kinds, int((rows["before"] > 2).sum())]
+        return pa.table({"sums": pa.array([sums], pa.list_(pa.int64()))})
 
     blobs = "shard int, rows binary"
-    found = texts.select(model_hashes(F.col("text"))).mapInArrow(pairs, blobs)
-    found = found.groupBy("shard").applyInArrow(merge_pairs, blobs).groupBy("shard").applyInArrow(merge_words, "sums array<bigint>")
+    found = texts.select(model_hashes(F.col("text"))).mapInArrow(triples, blobs)
+    found = found.groupBy("shard").applyInArrow(merge_triples, blobs).groupBy("shard").applyInArrow(merge_stats, "sums array<bigint>")
     # a few numbers for each shard
-    sums = np.array([r[0] for r in found.collect()] or [[0] * 13]).sum(axis=0).tolist()
-    distinct, total, types, once, twice, _, three, four, b1, b2, b3, b4, more = sums
-    alone = discounts(b1, b2, b3, b4)
-    spare = (alone[0] * b1 + alone[1] * b2 + alone[2] * more) / types if types else 1.0
-    return Model(folder, shards, total, distinct, types, (1.0, *discounts(once, twice, three, four)[1:]), alone, spare)
+    sums = np.array([r[0] for r in found.collect()] or [[0] * 16]).sum(axis=0).tolist()
+    distinct, total, types, more = *sums[:3], sums[15]
+    alone = discounts(*sums[11:15])
+    spare = (alone[0] * sums[11] + alone[1] * sums[12] + alone[2] * more) / types if types else 1.0
+    return Model(folder, shards, total, distinct, types, discounts(*sums[3:7]), discounts(*sums[7:11]), alone, spare)
 
 
 @lru_cache(maxsize=4096)
@@ -192,36 +224,47 @@ def mapped(path: str) -> np.ndarray | None:
     return np.load(path, mmap_mode="r") if os.path.exists(path) else None
 
 
-def looked_up(model: Model, kind: str, keys: np.ndarray, width: int) -> np.ndarray:
-    """The counts stored for each key, 0 where it has none."""
-    found = np.zeros((len(keys), width), np.int64)
-    shard = keys % np.uint64(model.shards)
+def looked_up(model: Model, kind: str, keys: np.ndarray, single: tuple[int, ...], dealt_by: np.ndarray | None = None) -> np.ndarray:
+    """The counts stored for each key, ``single`` for keys without counts, 0 where it has none."""
+    found = np.zeros((len(keys), len(single)), np.int64)
+    shard = (keys if dealt_by is None else dealt_by) % np.uint64(model.shards)
     for s in np.unique(shard).tolist():
-        stored = mapped(f"{model.folder}/{kind}s-{s}.npy")
-        if stored is None or not len(stored):
-            continue
-        counts = mapped(f"{model.folder}/{kind}-counts-{s}.npy")
         own = np.flatnonzero(shard == s)
-        at = np.minimum(np.searchsorted(stored, keys[own]), len(stored) - 1)
-        hit = stored[at] == keys[own]
-        found[own[hit]] = counts[at[hit]].reshape(-1, width)
+        for name in (f"{kind}s", f"{kind}-single"):
+            stored = mapped(f"{model.folder}/{name}-{s}.npy")
+            if stored is None or not len(stored):
+                continue
+            at = np.minimum(np.searchsorted(stored, keys[own]), len(stored) - 1)
+            hit = stored[at] == keys[own]
+            found[own[hit]] = single if name.endswith("single") else mapped(f"{model.folder}/{kind}-counts-{s}.npy")[at[hit]]
     return found
 
 
+def interpolated(seen: np.ndarray, context: np.ndarray, taken: tuple[float, float, float], lower: np.ndarray) -> np.ndarray:
+    """Probabilities by counts after a context, what the discounts take going to the ``lower`` ones."""
+    total, once, twice, more = context.T
+    left = np.where(total > 0, (taken[0] * once + taken[1] * twice + taken[2] * more) / np.maximum(total, 1), 1.0)
+    return (seen - np.array([0.0, *taken])[np.minimum(seen, 3)]) / np.maximum(total, 1) + left * lower
+
+
 def scored(model: Model, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each word: whether it is known, its log10 probability by counts alone, and by the model."""
-    unique, at = np.unique(words, return_inverse=True)
-    known = looked_up(model, "word", unique.astype(np.uint64), 5)
-    count, before, once, twice, more = known.T
+    unique, at = np.unique(np.append(words, END), return_inverse=True)
+    known = looked_up(model, "word", unique.astype(np.uint64), (0,) * 6)
+    count, before = known[:, 0], known[:, 1]
     plain = np.log10((count + 0.1) / (model.total + 0.1 * (model.distinct + 1)))
     taken = np.array([0.0, *model.alone])[np.minimum(before, 3)]
     alone = (before - taken) / max(1, model.pairs) + model.spare / (model.distinct + 1)
-    left = np.where(count > 0, (once + model.after[1] * twice + model.after[2] * more) / np.maximum(count, 1), 1.0)
-    ahead = np.concatenate([[np.searchsorted(unique, END)], at[:-1]])
-    keys, pair = np.unique(pair_hash(previous(words), words), return_inverse=True)
-    seen = looked_up(model, "pair", keys, 1)[:, 0][pair]
-    seen = np.maximum(seen - np.array([0.0, 0.0, *model.after[1:]])[np.minimum(seen, 3)], 0) / np.maximum(count[ahead], 1)
-    return count[at] > 0, plain[at], np.log10(seen + left[ahead] * alone[at])
+    ahead, at = np.concatenate([at[-1:], at[:-2]]), at[:-1]
+    first, last = last_but_one(words), previous(words)
+    ends = pair_hash(last, words)
+    keys, pair = np.unique(ends, return_inverse=True)
+    after_one = interpolated(looked_up(model, "pair", keys, (1,))[pair, 0], known[ahead, 2:], model.after_one, alone[at])
+    keys, context = np.unique(pair_hash(first, last), return_inverse=True)
+    contexts = looked_up(model, "context", keys, (1, 1, 0, 0))[context]
+    keys, some, triple = np.unique(pair_hash(first, ends), return_index=True, return_inverse=True)
+    seen = looked_up(model, "triple", keys, (1,), ends[some])[triple, 0]
+    return count[at] > 0, plain[at], np.log10(interpolated(seen, contexts, model.after_two, after_one))
 
 
 def with_scores(docs: DataFrame, model: Model) -> DataFrame:
