@@ -28,8 +28,8 @@ from vereda.sources.tables import read_table
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Penalties in tokens of padding: a cut after a sentence, a cut anywhere else, a sequence shorter than the window.
 AFTER_SENTENCE, ELSEWHERE, SHORT = 4, 32, 16
-#: Sentences of more tokens may be cut anywhere.
-LONG_SENTENCE = 128
+#: Sentences of more tokens may be cut after every so many.
+LONG_SENTENCE, STEP = 128, 16
 #: Tokens that are cut together, or one longer text.
 BLOCK = 1 << 18
 
@@ -70,15 +70,16 @@ def encoder(tokenizer_file: str) -> Encoder:
 def allowed_cuts(ids: np.ndarray, first: np.ndarray, lib: Encoder, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Where the stream may be cut, from 0 to its end, and the penalty of each cut.
 
-    ``first`` holds where each text starts.  Any place is allowed in long
-    sentences and in the last window, so that the stream ends with little padding.
+    ``first`` holds where each text starts.  Long sentences may be cut at regular
+    distances.  Any place is allowed in the last window, so that the stream ends
+    with little padding.
     """
     penalty = np.full(len(ids) + 1, np.inf)
     penalty[1:-1][lib.breaks[ids[:-1]] | lib.ends[ids[:-1]] & lib.starts[ids[1:]]] = AFTER_SENTENCE
     penalty[first] = penalty[-1] = 0
     at = np.flatnonzero(penalty < np.inf)
     for i in np.flatnonzero(np.diff(at) > LONG_SENTENCE):
-        penalty[at[i] + 1 : at[i + 1]] = ELSEWHERE
+        penalty[at[i] + STEP : at[i + 1] : STEP] = ELSEWHERE
     tail = penalty[-window:]
     tail[tail == np.inf] = ELSEWHERE
     at = np.flatnonzero(penalty < np.inf)
