@@ -3,6 +3,7 @@
 import collections
 import csv
 import io
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,11 +49,11 @@ def raw(spark):
     return spark.createDataFrame(rows, "file_path STRING, line_no BIGINT, line STRING")
 
 
-def python_records(lines):
+def python_records(lines, end="\n"):
     text = "\n".join(
         (l.rstrip("\r").lstrip("﻿") if i == 0 else l.rstrip("\r")) for i, l in enumerate(lines)
     )
-    reader = csv.reader(io.StringIO(text + "\n", newline=""))
+    reader = csv.reader(io.StringIO(text + end, newline=""))
     out, start = [], 0
     for rec in reader:
         first_line, start = start + 1, reader.line_num
@@ -137,3 +138,22 @@ def test_landing_round_trip(spark, sf001, tmp_path):
     one_day = tx.where(F.to_date("landed_at") == F.lit("2026-01-02").cast("date"))
     landing.land_raw(one_day, root, "bank_transactions", cols)
     assert spark.read.options(**landing.files.CSV_OPTIONS).csv(f"{root}/bank_transactions").count() == tx.count()
+
+
+def odd_lines(rng, count):
+    parts = ['"', '"', ",", ",", "a", ' 5" pipe', '""', "é"]
+    return ["".join(rng.choices(parts, k=rng.randint(0, 6))) for _ in range(count)]
+
+
+@pytest.mark.parametrize("block", [1 << 16, 4])
+def test_records_of_odd_quotes_match_python_csv(spark, monkeypatch, block):
+    # Made-up lines with stray, doubled and unclosed quotes; small blocks make records cross their borders.
+    monkeypatch.setattr(csv_lines, "BLOCK_LINES", block)
+    rng = random.Random(block)
+    files = {f"landing/transactions/f{n}.csv": ["a,b", *odd_lines(rng, rng.randint(1, 25))] for n in range(120)}
+    files["landing/transactions/pipe.csv"] = ["a,b", 'x,5" pipe', "y,2", 'z,"open', "to the end"]
+    rows = [(path, i + 1, line) for path, lines in files.items() for i, line in enumerate(lines)]
+    raw = spark.createDataFrame(rows, "file_path STRING, line_no BIGINT, line STRING")
+    got = {(r.file_path, r.line_no): list(r.fields) for r in csv_lines.parsed_records(raw).collect()}
+    expected = {(p, n): rec for p, lines in files.items() for n, rec in python_records(lines, end="")}
+    assert {k: v for k, v in got.items() if v != [""]} == {k: v for k, v in expected.items() if v != [""]}

@@ -51,18 +51,37 @@ LAYER_TABLES = {
     "gold_merchant_sentiment_agg": GOLD_DDL,
 }
 
-# Declared text width of the keyed and merchant columns.
+# Declared text width of the keyed and merchant columns, in characters.
 VARCHAR_LIMIT = 255
+LIMITED_COLUMNS = ("transaction_id", "review_id", "merchant_name")
 
+# The key of each layer table, and columns that must hold a key of another table or NULL.
+LAYER_KEYS = {
+    "bronze_transactions": "transaction_id",
+    "bronze_reviews": "review_id",
+    "silver_processed_data": "transaction_id",
+    "gold_merchant_sentiment_agg": "merchant_name",
+}
+LAYER_REFERENCES = {"bronze_reviews": {"transaction_id": "bronze_transactions"}}
+
+
+def declared_columns(ddl: str) -> str:
+    """The columns of a layer table with their declared text widths."""
+    columns = (c.split(" ") for c in ddl.split(", "))
+    return ", ".join(f"{name} VARCHAR({VARCHAR_LIMIT})" if name in LIMITED_COLUMNS else f"{name} {kind}" for name, kind in columns)
+
+
+def create_layer_tables(spark: SparkSession, location: str, database: str | None = None) -> dict[str, str]:
+    """Declare the four layer tables as Parquet tables under ``location`` if absent.
 
-def create_layer_tables(spark: SparkSession, location: str, database: str | None = None) -> list[str]:
-    """Declare the four layer tables as Parquet tables under ``location`` if absent."""
-    names = []
+    Returns their full names by table.  Spark refuses to write text that exceeds
+    a declared width; it knows no keys, which the load has to enforce.
+    """
+    names = {}
     for name, ddl in LAYER_TABLES.items():
-        full = f"{database}.{name}" if database else name
+        names[name] = f"{database}.{name}" if database else name
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {full} ({ddl}) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {names[name]} ({declared_columns(ddl)}) USING parquet "
             f"LOCATION '{location.rstrip('/')}/{name}'"
         )
-        names.append(full)
     return names

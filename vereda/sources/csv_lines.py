@@ -4,10 +4,12 @@ Input rows are ``(file_path, line_no, line)``.  A CSV record can span lines
 when a quoted field holds a line break, so records are rebuilt first:
 
 1. a leading byte-order mark (line 1) and trailing carriage returns are removed;
-2. a line starts a new record exactly when the number of double quotes in all
-   earlier lines of its file is even (it does not begin inside a quoted field);
-   that running count is a prefix sum per file, computed in two levels (per
-   block of lines, then across blocks) so no file is ever handled by one task;
+2. a line starts a new record unless it begins inside a quoted field.  Only a
+   quote at the start of a field opens one; any other is text, as in `5" pipe`.
+   For each line two questions are answered: does it end inside a quoted field
+   if it began outside one, and if it began inside one?  Chained line by line
+   these answers give the state at each line, in two levels (per block of lines,
+   then across blocks), so no file is ever handled by one task;
 3. blank lines outside quotes are dropped and the lines of each record are
    grouped by the record's first line and joined with ``\\n``;
 4. records are split on commas outside quotes and quoted fields are unquoted,
@@ -28,9 +30,14 @@ from vereda.functions.amounts import is_plain_decimal
 
 # Lines per block of the two-level prefix sum over a file.
 BLOCK_LINES = 1 << 16
-# A comma and the field after it: a quoted part, if any, and all up to the next comma.
+# What a quoted field holds after its first quote.
 # Possessive quantifiers take each character once, so the time is linear and nothing recurs.
-FIELD = r',((?:"[^"]*+(?:""[^"]*+)*+")?+[^,]*+)'
+QUOTED = r'[^"]*+(?:""[^"]*+)*+'
+# A comma and the field after it: a quoted part, if any, and all up to the next comma.
+# A quote that is never closed takes the rest of the record.
+FIELD = rf',((?:"{QUOTED}(?:"|\z))?+[^,]*+)'
+# All whole fields from a comma on, and then one whose quote stays open.
+OPENS = rf'(?:,(?:"{QUOTED}"[^,]*+|(?!")[^,]*+))*+,"'
 # yyyy-MM-dd HH:mm:ss with 0 to 6 fraction digits.
 TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 
@@ -43,10 +50,6 @@ def lines_of_kind(raw_lines: DataFrame, kind: str) -> DataFrame:
     return raw_lines.where(F.col("file_path").contains(f"/{kind}/"))
 
 
-def _quotes(line: Column) -> Column:
-    return F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
-
-
 def clean_lines(raw_lines: DataFrame) -> DataFrame:
     """Strip the byte-order mark of line 1 and trailing carriage returns."""
     line = F.regexp_replace(F.col("line"), r"\r+$", "")
@@ -54,27 +57,53 @@ def clean_lines(raw_lines: DataFrame) -> DataFrame:
     return raw_lines.select("file_path", F.col("line_no").cast("long").alias("line_no"), line.alias("line"))
 
 
-def _prefix_by_file(lines: DataFrame) -> DataFrame:
-    """Add ``q_before``: the quotes in earlier lines of the same file (two-level scan)."""
-    blk = lines.withColumn("_q", _quotes(F.col("line"))).withColumn(
-        "_blk", F.floor(F.col("line_no") / F.lit(BLOCK_LINES))
+def _chained(rows: DataFrame, order: str, *by: str) -> DataFrame:
+    """Add the state before each row as ``_fixed`` and ``_flips``, chained in ``order`` within ``by``.
+
+    A row has ``_flip`` 1 if it turns the state around, or ``_sets`` if it leads to
+    that state from either one.  The state is ``_fixed`` (from the last row that
+    sets it, or NULL) turned around ``_flips`` times.
+    """
+    before = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_flips", F.coalesce(F.sum("_flip").over(before), F.lit(0)))
+    # Flips before a setting row are taken off again by the flips counted up to later rows.
+    level = F.when(F.col("_sets").isNotNull(), (F.col("_sets") + F.col("_flips")) % 2)
+    return rows.withColumn("_fixed", F.last(level, ignorenulls=True).over(before))
+
+
+def _with_states(lines: DataFrame) -> DataFrame:
+    """Add ``inside``: whether a line begins inside a quoted field (two-level scan)."""
+    line = F.col("line")
+    from_outside = F.concat(F.lit(","), line).rlike(f"^{OPENS}")
+    from_inside = ~line.rlike(f'^{QUOTED}"') | line.rlike(f'^{QUOTED}"[^,]*+{OPENS}')
+    has_quote = line.contains('"')
+    rows = lines.select(
+        "*",
+        F.floor(F.col("line_no") / F.lit(BLOCK_LINES)).alias("_blk"),
+        F.when(has_quote, from_outside).otherwise(False).cast("int").alias("_out"),
+        F.when(has_quote, from_inside).otherwise(True).cast("int").alias("_in"),
     )
-    # Block totals: one row per (file, block), few enough for a per-file window.
-    totals = blk.groupBy("file_path", "_blk").agg(F.sum("_q").alias("_bq"))
-    by_block = Window.partitionBy("file_path").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("file_path", "_blk", F.coalesce(F.sum("_bq").over(by_block), F.lit(0)).alias("_off"))
-    in_block = Window.partitionBy("file_path", "_blk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        blk.join(offsets, ["file_path", "_blk"])
-        .withColumn("q_before", F.col("_off") + F.coalesce(F.sum("_q").over(in_block), F.lit(0)))
-        .withColumn("q_after", F.col("q_before") + F.col("_q"))
-        .drop("_off")
+    flip, sets = F.when(F.col("_out") > F.col("_in"), 1).otherwise(0), F.when(F.col("_out") == F.col("_in"), F.col("_out"))
+    rows = _chained(rows.withColumn("_flip", flip).withColumn("_sets", sets), "line_no", "file_path", "_blk")
+    # What a block does as a whole: its last setting row fixes the state, turned by the flips after it.
+    level = F.when(F.col("_sets").isNotNull(), F.struct("line_no", ((F.col("_sets") + F.col("_flips")) % 2).alias("level")))
+    blocks = rows.groupBy("file_path", "_blk").agg(F.sum("_flip").alias("_all"), F.max(level)["level"].alias("_level"))
+    blocks = blocks.select(
+        "file_path",
+        "_blk",
+        F.when(F.col("_level").isNull(), F.col("_all") % 2).otherwise(0).alias("_flip"),
+        ((F.col("_level") + F.col("_all")) % 2).alias("_sets"),
     )
+    state = (F.coalesce("_fixed", F.lit(0)) + F.col("_flips")) % 2
+    blocks = _chained(blocks, "_blk", "file_path").select("file_path", "_blk", state.alias("_start"))
+    rows = rows.join(blocks, ["file_path", "_blk"])
+    inside = (F.coalesce("_fixed", "_start") + F.col("_flips")) % 2 == 1
+    return rows.select("file_path", "_blk", "line_no", "line", inside.alias("inside"))
 
 
 def _record_starts(lines: DataFrame) -> DataFrame:
     """Add ``record_line``: the first line_no of the record each line belongs to."""
-    starts = F.when(F.col("q_before") % 2 == 0, F.col("line_no"))
+    starts = F.when(~F.col("inside"), F.col("line_no"))
     in_block = Window.partitionBy("file_path", "_blk").orderBy("line_no").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -97,7 +126,7 @@ def records(raw_lines: DataFrame) -> DataFrame:
     unclosed quote runs to the end of its file.  One aggregate joins the lines
     of each record in line order (almost all records are a single line).
     """
-    lines = _record_starts(_prefix_by_file(clean_lines(raw_lines)))
+    lines = _record_starts(_with_states(clean_lines(raw_lines)))
     blank = (F.col("line_no") == F.col("record_line")) & (F.col("line") == "")
     grouped = lines.where(~blank).groupBy("file_path", "record_line").agg(
         F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_parts")
@@ -110,10 +139,10 @@ def records(raw_lines: DataFrame) -> DataFrame:
 
 
 def unquote(field: Column) -> Column:
-    """A quoted field without its quotes and with doubled quotes undone."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.substring(field, F.lit(2), F.length(field) - 2)
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """A field that begins with a quote without its quotes and with doubled quotes undone; text after the quotes stays."""
+    inner = F.regexp_extract(field, f'^"({QUOTED})', 1)
+    after = F.regexp_replace(field, f'^"{QUOTED}"?', "")
+    return F.when(field.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), after)).otherwise(field)
 
 
 def split_fields(record: Column) -> Column:
