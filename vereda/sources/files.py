@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # CSV options that keep text and timestamps intact through a write and a read:
@@ -25,6 +26,16 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet dataset with the given schema; no rows while nothing has been written to ``path``."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a header CSV folder whose read-back gives the same rows.
 
