@@ -8,8 +8,8 @@ Batches are the calendar days of ``landed_at``, applied in day order.  Every
 * ``IncrementalSilver``: all-transactions Silver kept per landing day of the
   transaction, with a commit log so a stopped run resumes after its last
   committed batch;
-* ``IncrementalGold``: the merchant mart, rewriting only the merchants a batch
-  touches.
+* ``IncrementalGold``: the merchant mart, adding what a batch changes to the
+  merchants that it touches.
 
 The ``*_run`` functions feed a table's days through them in order.
 """
@@ -23,11 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vereda import schemas
-from vereda.operators.marts import sentiment_mart
+from vereda.functions.amounts import clamp_negative
+from vereda.functions.sentiment import lexicon_label
+from vereda.operators.marts import MART_COLUMNS
 from vereda.operators.versions import TX_TIEBREAK, first_transactions, latest_transactions, pick_version
 from vereda.plans.layers import SILVER_ALL_COLUMNS, silver_all_transactions_rows
 from vereda.session import run_dir
-from vereda.sources import tables
+from vereda.sources import files, tables
 from vereda.sources.snapshots import SnapshotTable, list_names
 
 DAY = "_day"
@@ -205,45 +207,95 @@ def silver_incremental_restartable(spark: SparkSession, base_dir: str) -> DataFr
 # ---------------------------------------------------------------- incremental Gold
 
 
-class IncrementalGold:
-    """The merchant mart kept current batch by batch; only touched merchants are rewritten.
+#: What the rows landed from ``first`` to ``last`` change in the mart: for each of these days the new totals of the
+#: merchants that it touches.  A payment counts once for each of its reviews, from the day on which both have landed.
+#: Until its first review it counts once as neutral; the first review takes the place of that row.
+GOLD_DAYS_SQL = """
+WITH touched AS (
+    SELECT transaction_id FROM {payments} WHERE day BETWEEN :first AND :last
+    UNION ALL SELECT transaction_id FROM {labels} WHERE day BETWEEN :first AND :last
+), tallies AS (
+    SELECT *, day = min(day) OVER (PARTITION BY transaction_id) AS earliest
+    FROM (SELECT transaction_id, day, count(*) AS n, count_if(label = 'positive') AS positive, count_if(label = 'negative') AS negative,
+                 count_if(label = 'neutral') AS neutral, count_if(label = 'mixed') AS mixed
+          FROM {labels} WHERE day <= :last AND transaction_id IN (SELECT transaction_id FROM touched)
+          GROUP BY transaction_id, day)
+), counted AS (
+    SELECT merchant_name, greatest(p.day, t.day) AS day, amount, n, positive, negative, neutral, mixed,
+           if(earliest AND t.day > p.day, 1, 0) AS replaced
+    FROM {payments} p JOIN tallies t USING (transaction_id)
+    WHERE p.day <= :last AND greatest(p.day, t.day) >= :first
+    UNION ALL
+    SELECT merchant_name, p.day, amount, 1, 0, 0, 1, 0, 0
+    FROM {payments} p LEFT ANTI JOIN tallies t ON p.transaction_id = t.transaction_id AND earliest AND t.day <= p.day
+    WHERE p.day BETWEEN :first AND :last
+), parts AS (
+    SELECT merchant_name, day, sum(n - replaced) AS total_transactions,
+           sum(if(n > replaced, amount * (n - replaced), NULL)) AS total_amount, sum(positive) AS positive_sentiment_count,
+           sum(negative) AS negative_sentiment_count, sum(neutral - replaced) AS neutral_sentiment_count, sum(mixed) AS mixed_sentiment_count
+    FROM counted GROUP BY merchant_name, day
+    UNION ALL
+    SELECT merchant_name, DATE'0001-01-01', * EXCEPT (merchant_name) FROM {mart}
+), running AS (
+    SELECT merchant_name, day, sum(total_transactions) OVER days AS total_transactions, sum(total_amount) OVER days AS total_amount,
+           sum(positive_sentiment_count) OVER days AS positive_sentiment_count, sum(negative_sentiment_count) OVER days AS negative_sentiment_count,
+           sum(neutral_sentiment_count) OVER days AS neutral_sentiment_count, sum(mixed_sentiment_count) OVER days AS mixed_sentiment_count
+    FROM parts WINDOW days AS (PARTITION BY merchant_name ORDER BY day)
+)
+SELECT * EXCEPT (day), day AS _day FROM running WHERE day >= :first
+"""
 
-    A batch touches the merchants of its new transactions and of the
-    transactions its new reviews point at.  Their mart rows are rebuilt from
-    the rows landed so far and committed bucket by bucket; other merchants'
-    files are left as they are.
-    """
 
-    def __init__(self, root: str, buckets: int = 32):
-        self.root = root.rstrip("/")
-        self.mart = SnapshotTable(f"{self.root}/gold", ("merchant_name",), schemas.GOLD_DDL, buckets=buckets)
+class IncrementalGold:
+    """The merchant mart kept current batch by batch, from what each batch changes.
+
+    Rows and money only grow, and the only old rows in a batch's shuffles are those
+    that its reviews or transactions point at.  Each landing day has a partition
+    with the new totals of the merchants that it touches; a merchant's current row
+    is its latest.  Several days can be applied at once and give the same
+    partitions.  Applying the last days again, or after a stop half-way, replaces
+    their partitions.
+    """
 
-    def last_committed(self, spark: SparkSession):
-        b = self.mart.last_batch(spark)
-        return dt.date.fromisoformat(b) if b else None
-
-    def apply(self, spark: SparkSession, transactions: DataFrame, reviews: DataFrame, day: dt.date) -> None:
-        tx_all = landed_until(transactions, day)
-        rv_all = landed_until(reviews, day)
-        new_ids = landed_on(reviews, day).select("transaction_id")
-        merchants = landed_on(tx_all, day).select("merchant_name").union(
-            tx_all.join(new_ids, "transaction_id", "left_semi").select("merchant_name")
-        )
-        touched = self.mart.touched_buckets(merchants)
-        rows = sentiment_mart(silver_all_transactions_rows(tx_all.where(self.mart.bucket().isin(touched)), rv_all))
-        self.mart.commit(spark, rows, touched, day.isoformat())
+    def __init__(self, root: str, transactions: DataFrame, reviews: DataFrame):
+        self.path = f"{root.rstrip('/')}/gold"
+        counted = transactions.where("account_id IS NOT NULL")
+        self.payments = counted.select("transaction_id", "merchant_name", clamp_negative("transaction_amount").alias("amount"), F.to_date("landed_at").alias("day"))
+        self.labels = reviews.where("transaction_id IS NOT NULL").select("transaction_id", lexicon_label("review_text").alias("label"), F.to_date("landed_at").alias("day"))
+
+    def stored(self, spark: SparkSession) -> DataFrame:
+        return files.read_parquet_or_empty(spark, self.path, f"{schemas.GOLD_DDL}, {DAY} DATE")
+
+    def last_committed(self, spark: SparkSession) -> dt.date | None:
+        """The latest batch that changed the mart."""
+        names = [n.split("=")[1] for n in list_names(spark, self.path) if n.startswith(f"{DAY}=")]
+        return dt.date.fromisoformat(max(names)) if names else None
+
+    def apply(self, spark: SparkSession, first: dt.date, last: dt.date | None = None) -> None:
+        """Apply the rows landed on a day, or up to another; all days before have been applied."""
+        days = {"first": first, "last": last or first}
+        rows = spark.sql(GOLD_DAYS_SQL, args=days, payments=self.payments, labels=self.labels, mart=self.current(spark, first))
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(self.path)
+
+    def current(self, spark: SparkSession, before: dt.date | None = None) -> DataFrame:
+        """The mart, or as it stood before the batch of a day."""
+        rows = self.stored(spark)
+        rows = rows if before is None else rows.where(F.col(DAY) < F.lit(before))
+        latest = rows.groupBy("merchant_name").agg(F.expr(f"max(struct({DAY}, {', '.join(MART_COLUMNS)})) AS row"))
+        return latest.select("merchant_name", "row.*").drop(DAY)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self.mart.read(spark)
+        return self.current(spark)
 
 
-def gold_incremental_run(spark: SparkSession, transactions: DataFrame, reviews: DataFrame, root: str) -> DataFrame:
-    job = IncrementalGold(root)
+def gold_incremental_run(spark: SparkSession, transactions: DataFrame, reviews: DataFrame, root: str, days_at_once: int = 30) -> DataFrame:
+    """Catch up with the landing days after the last one applied, some at a time."""
+    job = IncrementalGold(root, transactions, reviews)
     done = job.last_committed(spark)
-    for day in landing_days(transactions, reviews):
-        if done is not None and day <= done:
-            continue
-        job.apply(spark, transactions, reviews, day)
+    days = [d for d in landing_days(transactions, reviews) if done is None or d > done]
+    for at in range(0, len(days), days_at_once):
+        some = days[at : at + days_at_once]
+        job.apply(spark, some[0], some[-1])
     return job.read(spark)
 
 
