@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from vereda.session import run_dir
+
 # CSV options that keep text and timestamps intact through a write and a read:
 # doubled quotes, no whitespace trimming, microsecond timestamps, multi-line fields.
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -36,6 +38,13 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFr
         return spark.createDataFrame([], schema)
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table below the shared folder and read it back, so that what follows starts from files."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a header CSV folder whose read-back gives the same rows.
 
