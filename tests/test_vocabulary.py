@@ -1,8 +1,12 @@
 """Words and topics of reviews; the review texts are made up for the tests."""
 
 import random
+import unicodedata
 from collections import Counter, defaultdict
 
+import regex
+
+from vereda.operators import term_scan
 from vereda.plans import vocabulary
 
 from .helpers import duck, same_rows
@@ -47,3 +51,33 @@ def test_planted_topics_are_found_again(spark):
             groups[found[i]][thing] += 1
         assert len(groups) == 3 and sum(max(c.values()) for c in groups.values()) > 0.97 * len(rows)
     assert runs[0] == runs[1]
+
+
+def test_ten_thousand_terms_equal_a_naive_search(spark, monkeypatch):
+    monkeypatch.setattr(term_scan, "BLOCK_TERMS", 4000)
+    rng = random.Random(4)
+    terms = sorted({"".join(rng.choices("abcé ", k=rng.randint(1, 8))) for _ in range(40_000)})[:10_000]
+    texts = ["", None, "aaaa", *("".join(rng.choices("abcé ", k=60)) for _ in range(40))]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    got = {(r.id, r.term): list(r.starts) for r in term_scan.hits_by_term(df, "text", spark.createDataFrame([(t,) for t in terms], "term string")).collect()}
+    want = {(i, t): [at for at in range(len(text)) if text.startswith(t, at)] for i, text in enumerate(texts) if text for t in terms if t in text}
+    assert len(terms) == 10_000 and got == want
+
+
+def test_phrases_of_labeled_reviews_equal_a_naive_scan(spark, sf0001):
+    con = duck(sf0001)
+    known = vocabulary.LEXICON_POSITIVE_TERMS + vocabulary.LEXICON_NEGATIVE_TERMS
+    texts = {i: unicodedata.normalize("NFC", (t or "").lower()) for i, t in con.sql("SELECT DISTINCT review_id, review_text FROM reviews").fetchall()}
+    votes = con.sql("SELECT DISTINCT review_id, annotator, label FROM review_labels WHERE label IS NOT NULL").fetchall()
+    wanted = set()
+    for i in {v[0] for v in votes} & set(texts):
+        for run in regex.findall(r"\p{L}+(?: \p{L}+)*", texts[i]):
+            words = run.split(" ")
+            wanted |= {" ".join(words[a:b]) for a in range(len(words)) for b in range(a + 1, min(a + 5, len(words)) + 1)}
+    want = []
+    for p in wanted:
+        held = {i for i, t in texts.items() if p in t}
+        hits = sum(len(regex.findall(regex.escape(p), texts[i], overlapped=True)) for i in held)
+        missed = sum(not any(k in texts[i] for k in known) for i in held)
+        want.append((p, len(held), hits, missed, *(sum(v[0] in held and v[2] == lab for v in votes) for lab in ("positive", "negative"))))
+    same_rows([tuple(r) for r in vocabulary.vocabulary_scan(spark, sf0001).collect()], want)

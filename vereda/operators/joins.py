@@ -63,11 +63,13 @@ def labeled_left_join(
     followed by labeling each row's text.
     """
     rows = weighted_left_join(transactions, reviews, labeler, label_col, unmatched_label)
-    # In two steps, so that no array grows with the reviews of a busy payment.
+    # A busy payment is cut into portions of copies, which are dealt to all tasks before any is made.
     step = F.lit(COPIES_AT_ONCE).cast("long")
-    rows = rows.withColumn("_from", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"), step)))
-    here = F.least(step, F.col("copies") - F.col("_from") + 1).cast("int")
-    return rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), here))).drop("_copy", "_from", "copies")
+    few = rows.where(F.col("copies") <= step).withColumn("_here", F.col("copies"))
+    many = rows.where(F.col("copies") > step).withColumn("_from", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"), step)))
+    many = many.repartition("_from", KEY).withColumn("_here", F.least(step, F.col("copies") - F.col("_from") + 1)).drop("_from")
+    copies = F.explode(F.array_repeat(F.lit(True), F.col("_here").cast("int")))
+    return few.unionByName(many).withColumn("_copy", copies).drop("_copy", "_here", "copies")
 
 
 def weighted_left_join(

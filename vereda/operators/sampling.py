@@ -170,10 +170,11 @@ def dense_index(df: DataFrame, seed: int, purpose: str, n: int, out: str = "inde
 
     Rows are bucketed by the top bits of the draw, bucket sizes are counted,
     and each row's number is its bucket's offset plus its rank inside the
-    bucket.  Bucket count grows with n so a bucket holds about a million rows;
-    the offsets table has one small row per bucket.
+    bucket.  The number of buckets grows with the square root of n, and so do the
+    rows of a bucket: neither the one task that adds up the bucket sizes nor a
+    task that ranks a bucket sees many rows.
     """
-    bits = (max(n, 1) // 1_000_000).bit_length() + 8
+    bits = n.bit_length() // 2 + 1
     hashed = _with_draw(df, seed, purpose).withColumn("_bk", F.shiftright(F.col("_h"), DRAW_BITS - bits))
     counts = hashed.groupBy("_bk").agg(F.count(F.lit(1)).alias("_c"))
     # One row for each bucket: a single ordered window over them is cheap.

@@ -41,10 +41,13 @@ def _one_row(*parts: DataFrame) -> DataFrame:
 def key_violations(df: DataFrame, table_name: str, key: str) -> DataFrame:
     """Keys that are NULL or held by more than one row, with their distinct versions.
 
-    Rows are first collapsed to distinct rows with a count (a partial
-    aggregate), then grouped by key, so no key's rows are gathered in one task.
+    Keys are counted first, and only rows of repeated keys are compared in full.
+    These are collapsed to distinct rows with a count (a partial aggregate), then
+    grouped by key, so no key's rows are gathered in one task.
     """
-    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = df.join(counts.where("_n > 1"), key, "left_semi").unionByName(df.where(F.col(key).isNull()))
+    distinct_rows = repeated.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     return (
         distinct_rows.groupBy(key)
         .agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("versions"))
