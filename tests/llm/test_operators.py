@@ -9,6 +9,7 @@ from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from vereda.llm import credentials, fingerprints, languages, line_dedup, mixing, near_dedup, perplexity, pieces, quality
 from vereda.llm.texts import row_key
@@ -360,3 +361,9 @@ def test_mix_meets_its_targets(spark):
 def test_row_keys_tell_rows_apart(odd):
     keys = odd.select(row_key(odd.doc_id, odd.text)).collect()
     assert len(set(keys)) == len(keys) - 1
+
+
+def test_row_keys_tell_null_from_empty_and_where_the_id_ends(spark):
+    rows = [(None, "5 alpha"), ("5", "alpha"), ("5 alpha", None), ("5 alpha", ""), ("", "5 alpha"), (None, None), ("", "")]
+    keys = spark.createDataFrame(rows, "doc_id string, text string").select(row_key(F.col("doc_id"), F.col("text"))).collect()
+    assert len(set(keys)) == len(rows)

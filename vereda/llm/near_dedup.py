@@ -15,17 +15,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vereda.llm.texts import once, row_key, stored, words
+from vereda.llm.texts import once, removed, row_key, stored, words
 from vereda.sources.tables import read_table
 
 RUN_WORDS = 5
 SIMILAR = 0.8
 #: Texts meet if they agree on all picks of one band.
 BANDS, PICKS = 20, 5
-#: Numbers of 64 bits in the sketch of a text.
-SKETCH = 8
-#: Texts of a band that one task compares others with.
-BLOCK = 512
 #: Runs held by a smaller share of the different texts all weigh the same.
 COMMON = 0.01
 #: Random draws for each pick; a run uses those that its hash names.
@@ -74,15 +70,6 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return float(max(weighted, len(left) / max(len(a[0]) + len(b[0]) - len(left), 1)))
 
 
-def sketch(runs: np.ndarray) -> np.ndarray:
-    """For each of some cells, whether an odd number of the runs fall into it, as bits of a few integers.
-
-    Two sketches differ in no more bits than there are runs that only one of the texts holds.
-    """
-    cells = np.bincount((runs >> np.uint64(40)).astype(np.int64) % (64 * SKETCH), minlength=64 * SKETCH)
-    return np.packbits((cells & 1).astype(np.uint8)).view(np.int64)
-
-
 class Sampler:
     """Picks one run of a text for each of a series of seeds."""
 
@@ -179,42 +166,47 @@ def classes(links: DataFrame) -> DataFrame:
             return labels
 
 
-def may_be_similar(a: str, b: str, similar: float) -> Column:
-    """Whether two texts can be similar by their sketches; false only if they can't.
-
-    What one text alone holds weighs a bounded share of both, and at least the
-    lightest run for each bit that differs.
-    """
-    differ = sum(F.bit_count(F.col(f"{a}.m{i}").bitwiseXOR(F.col(f"{b}.m{i}"))) for i in range(SKETCH))
-    most = (1 - similar) / (1 + similar) * (F.col(f"{a}.weight") + F.col(f"{b}.weight"))
-    return differ * F.least(f"{a}.lightest", f"{b}.lightest") <= most + 1e-6
+def first_meetings(met: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of each text and the first text of each of its bands (``node``, ``band``)."""
+    ends = met.groupBy("band").agg(F.min("node").alias("a"))
+    return met.join(ends, "band").select("a", F.col("node").alias("b")).where("a != b").distinct()
 
 
-def first_meetings(met: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) of each text and the smallest key of each band (``text_key``, ``band``)."""
-    ends = met.groupBy("band").agg(F.min("text_key").alias("a"))
-    return met.join(ends, "band").select("a", F.col("text_key").alias("b")).where("a != b").distinct()
+def apart(met: DataFrame, labels: DataFrame) -> DataFrame:
+    """The texts (``node``, ``label``) of bands that hold texts of several classes."""
+    rows = met.join(labels, "node", "left").select("band", "node", F.coalesce("label", "node").alias("label"))
+    mixed = rows.groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most")
+    return rows.join(mixed.select("band"), "band").select("node", "label").distinct()
 
 
-def other_meetings(met: DataFrame, labels: DataFrame, sketches: DataFrame, similar: float) -> DataFrame:
-    """All pairs of texts that share a band, aren't in one class yet and may be similar.
+def other_meetings(runs: DataFrame, similar: float) -> DataFrame:
+    """Pairs of texts of different classes, among them all that are similar.
 
-    One of the two is always outside the largest class of the band, so the
-    members of a large class aren't compared with each other.  Large bands are
-    dealt out in blocks.
+    ``runs`` has a row for each different ``run`` of a text (``node``, ``label``),
+    with its ``weight`` and the text's number of runs ``size`` and their ``total``
+    weight.  Runs are put in order, the rarest first.  What two texts share lies
+    behind the first run that they share, so this run can't come late in either,
+    and in the lighter text it must come earlier still.  Runs that one text alone
+    holds come first and never meet, so texts that differ much have few left to
+    meet by, however many share a template.
     """
-    rows = met.join(labels.withColumnRenamed("node", "text_key"), "text_key", "left")
-    rows = stored(rows.select("band", "text_key", F.coalesce("label", "text_key").alias("label")), "labelled-bands")
-    parts = rows.groupBy("band", "label").agg(F.count("*").alias("size"))
-    parts = parts.groupBy("band").agg(F.max_by("label", F.struct("size", "label")).alias("main"), F.sum("size").alias("size"), F.count("*").alias("n"))
-    parts = stored(parts.where("n > 1").select("band", "main", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks")), "mixed-bands")
-    rows = stored(rows.join(parts, "band").join(sketches, "text_key"), "sketched-bands")
-    left = rows.where("label != main").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    right = rows.withColumn("block", F.pmod(F.xxhash64("text_key"), F.col("blocks")).cast("int"))
-    both = (F.col("l.band") == F.col("r.band")) & (F.col("l.block") == F.col("r.block")) & (F.col("l.label") != F.col("r.label"))
-    both &= (F.col("r.label") == F.col("r.main")) | (F.col("l.text_key") < F.col("r.text_key"))
-    pairs = left.alias("l").join(right.alias("r").hint("merge"), both & may_be_similar("l", "r", similar))
-    return pairs.select(F.least("l.text_key", "r.text_key").alias("a"), F.greatest("l.text_key", "r.text_key").alias("b")).distinct()
+    held = runs.groupBy("run").agg(F.count("*").alias("texts")).where("texts > 1")
+    behind = Window.partitionBy("node").orderBy(F.desc("texts"), "run")
+    behind = behind.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = runs.join(held, "run").withColumns({"runs_left": F.count("*").over(behind), "weight_left": F.sum("weight").over(behind)})
+
+    def early(share: float) -> Column:
+        return (F.col("runs_left") >= share * F.col("size") - 1e-6) | (F.col("weight_left") >= share * F.col("total") - 1e-6)
+
+    rows = stored(rows.where(early(similar)).drop("texts", "weight"), "early-runs")
+    least = similar / (1 + similar)
+
+    def enough(left: str, whole: str) -> Column:
+        return F.least(f"l.{left}", f"r.{left}") >= least * (F.col(f"l.{whole}") + F.col(f"r.{whole}")) - 1e-6
+
+    met = (F.col("l.run") == F.col("r.run")) & (F.col("l.label") != F.col("r.label")) & (enough("runs_left", "size") | enough("weight_left", "total"))
+    pairs = rows.where(early(2 * least)).alias("l").join(rows.alias("r").hint("merge"), met)
+    return pairs.select(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
@@ -229,23 +221,29 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     id and text only one is first.  Input columns with these names are replaced.
 
     Equal texts are told by a hash and take part once.  Each text is first
-    compared with one other of each of its bands.  That joins most classes; then
-    all pairs of a band that are still apart are compared.
+    compared with one other of each of its bands, which joins most classes.  The
+    texts of bands that still hold several classes then meet by their rarest runs.
     """
     key = row_key(F.col("doc_id"), F.col("text"))
     found = F.transform(words(F.lower("text")), lambda w: F.xxhash64(w))
     texts = once(docs.select("doc_id", key.alias("row_key"), "text"), hashes=found)
     text_key = F.md5(F.array_join(F.col("hashes").cast("array<string>"), " "))
-    texts = texts.select("doc_id", "row_key", "hashes", text_key.alias("text_key"), F.monotonically_increasing_id().alias("row_id"))
-    texts = stored(texts, "word-hashes")  # read several times below
+    # five words tell a run apart by half of their hashes, too
+    halves = F.transform("hashes", lambda w: F.shiftright(w, 32).cast("int"))
+    texts = texts.select("doc_id", "row_key", halves.alias("hashes"), text_key.alias("text_key"), F.monotonically_increasing_id().alias("row_id"))
+    texts = stored(texts, "word-hashes")
 
     # one row stands for all that have its text
-    first = stored(texts.groupBy("text_key").agg(F.min("row_id").alias("first_id"), F.count("*").alias("rows")), "first-rows")
-    again = texts.select("text_key", "row_id").join(first.where("rows > 1"), "text_key").where("row_id != first_id")
-    different = texts.join(stored(again.select("row_id"), "repeated-texts"), "row_id", "left_anti").select("text_key", "hashes")
-    weights = common_runs(different, first.count())
+    first = texts.groupBy("text_key").agg(F.min("row_id").alias("node"), F.count("*").alias("rows")).where("rows > 1")
+    again = texts.select("text_key", "row_id").join(stored(first, "first-rows"), "text_key").where("row_id != node")
+    again = stored(again.select("row_id", "node"), "repeated-texts")
+    different = texts.join(again.select("row_id"), "row_id", "left_anti").select(F.col("row_id").alias("node"), "hashes")
+    different = stored(different, "different-texts")
+    rows = texts.select("row_key", "doc_id", "row_id").join(again, "row_id", "left")
+    named = stored(rows.select("row_key", "doc_id", F.coalesce("node", "row_id").alias("node")), "texts-of-rows")
+    removed(texts)
+    weights = common_runs(different, different.count())
     sampler = Sampler(BANDS * PICKS)
-    marks = [f"m{i}" for i in range(SKETCH)]
 
     def banded(picks: np.ndarray) -> np.ndarray:
         mixed = np.zeros(BANDS, np.uint64)
@@ -254,30 +252,26 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
             mixed ^= mixed >> np.uint64(32)
         return (mixed + np.arange(BANDS, dtype=np.uint64)).astype(np.int64)
 
-    @F.arrow_udf(f"struct<bands array<bigint>, weight double, lightest double, {', '.join(f'{m} bigint' for m in marks)}>")
+    @F.arrow_udf("array<bigint>")
     def bands(rows: pa.Array) -> pa.Array:
-        made, sums, least, sketches = [], [], [], np.zeros((len(rows), SKETCH), np.int64)
-        for n, row in enumerate(rows):
+        made = []
+        for row in rows:
             runs, weight = weights.of(row.values.to_numpy(zero_copy_only=False))
             equal = np.ones(len(runs))
             ways = [equal] if (weight == 1).all() else [equal, weight]
             made.append(np.unique([banded(sampler.pick(runs, way)) for way in ways]) if len(runs) else np.zeros(0, np.int64))
-            sums.append(weight.sum())
-            least.append(weight.min(initial=np.inf))
-            sketches[n] = sketch(runs)
-        columns = [pa.array(made, pa.list_(pa.int64())), pa.array(sums, pa.float64()), pa.array(least, pa.float64()), *map(pa.array, sketches.T.copy())]
-        return pa.StructArray.from_arrays(columns, ["bands", "weight", "lightest", *marks])
+        return pa.array(made, pa.list_(pa.int64()))
 
-    rows = stored(different.select("text_key", bands("hashes").alias("made")).select("text_key", "made.*"), "text-bands")
-    met = rows.select("text_key", F.explode("bands").alias("band"))
-    shared = stored(met.groupBy("band").count().where("count > 1").select("band"), "shared-bands")
-    met = stored(met.join(shared, "band"), "bands")
+    every = stored(different.select("node", F.explode(bands("hashes")).alias("band")), "all-bands")
+    shared = stored(every.groupBy("band").count().where("count > 1").select("band"), "shared-bands")
+    met = stored(every.join(shared, "band"), "bands")
+    removed(every)
 
     @F.arrow_udf("boolean")
     def alike(a: pa.Array, b: pa.Array, left: pa.Array, right: pa.Array) -> pa.Array:
         known = {}
 
-        def weighed(name: str, row: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
+        def weighed(name: int, row: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
             if name not in known:
                 known[name] = weights.of(row.values.to_numpy(zero_copy_only=False))
             return known[name]
@@ -287,23 +281,36 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
 
     def linked(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs, "pairs")
-        involved = stored(pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct(), "compared-texts")
-        compared = stored(different.join(involved, "text_key"), "compared-words")
-        left = compared.select(F.col("text_key").alias("a"), F.col("hashes").alias("left"))
-        right = compared.select(F.col("text_key").alias("b"), F.col("hashes").alias("right"))
+        involved = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "compared-texts")
+        compared = stored(different.join(involved, "node"), "compared-words")
+        left = compared.select(F.col("node").alias("a"), F.col("hashes").alias("left"))
+        right = compared.select(F.col("node").alias("b"), F.col("hashes").alias("right"))
         # the words take far more memory than their files suggest, so they are never broadcast
         joined = pairs.join(left.hint("merge"), "a").join(right.hint("merge"), "b")
-        return joined.where(alike("a", "b", "left", "right")).select("a", "b")
+        links = stored(joined.where(alike("a", "b", "left", "right")).select("a", "b"), "similar-pairs")
+        removed(compared)
+        return links
+
+    @F.arrow_udf("array<struct<run bigint, weight double>>")
+    def weighed_runs(rows: pa.Array) -> pa.Array:
+        made = [weights.of(row.values.to_numpy(zero_copy_only=False)) for row in rows]
+        ends = pa.array(np.cumsum([0, *(len(runs) for runs, _ in made)]), pa.int32())
+        runs, weight = (np.concatenate([np.zeros(0, kind), *column]) for kind, column in zip((np.uint64, float), zip(*made)))
+        return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays([pa.array(runs.view(np.int64)), pa.array(weight)], ["run", "weight"]))
 
     labels = classes(linked(first_meetings(met)))
-    more = linked(other_meetings(met, labels, rows.drop("bands"), similar))
+    left = different.join(stored(apart(met, labels), "texts-apart"), "node").select("node", "label", weighed_runs("hashes").alias("runs"))
+    total = F.aggregate("runs", F.lit(0.0), lambda sum, r: sum + r["weight"])
+    left = left.select("node", "label", F.size("runs").alias("size"), total.alias("total"), F.explode("runs").alias("run"))
+    left = stored(left.select("node", "label", "size", "total", "run.*"), "runs-apart")
+    more = linked(other_meetings(left, similar))
+    removed(left)
     labels = classes(labels.select(F.col("node").alias("a"), F.col("label").alias("b")).union(more))
-    labels = labels.withColumnRenamed("node", "text_key")
-    rows = texts.select("row_key", "doc_id", "text_key").join(labels, "text_key", "left")
-    rows = stored(rows.select("row_key", "doc_id", F.coalesce("label", "text_key").alias("copy_class")).distinct(), "copy-classes")
-    heads = rows.groupBy("copy_class").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("head"))
-    marked = rows.join(stored(heads, "first-copies"), "copy_class")
-    marked = marked.select("row_key", "copy_class", (F.col("row_key") == F.col("head.row_key")).alias("first_copy"))
+    rows = named.join(labels, "node", "left").select("row_key", "doc_id", F.coalesce("label", "node").alias("label"))
+    rows = stored(rows.distinct(), "classes-of-rows")
+    heads = rows.groupBy("label").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("head"))
+    marked = rows.join(stored(heads.select("label", F.col("head.row_key").alias("copy_class")), "first-copies"), "label")
+    marked = marked.select("row_key", "copy_class", (F.col("row_key") == F.col("copy_class")).alias("first_copy"))
     kept = [c for c in docs.columns if c not in ("copy_class", "first_copy")]
     result = docs.select(F.struct(*docs.columns).alias("row"), key.alias("row_key")).join(marked, "row_key")
     # repeated rows share a key

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +38,10 @@ def row_key(doc_id: Column, text: Column) -> Column:
     It tells copies of one text apart by their ids, so that a join on it has no
     hot key, and still works where ids repeat.
     """
-    return F.md5(F.concat_ws(" ", doc_id.cast("string"), text))
+    name = F.coalesce(doc_id.cast("string"), F.lit(""))
+    # lengths tell where the id ends, and null from empty
+    lengths = [F.coalesce(F.char_length(c).cast("string"), F.lit("null")) for c in (doc_id.cast("string"), text)]
+    return F.md5(F.concat_ws(" ", *lengths, name, text))
 
 
 def once(df: DataFrame, **columns: Column) -> DataFrame:
@@ -50,6 +55,10 @@ def once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.explode_outer(F.array(made)).alias("_made")).select(*df.columns, "_made.*")
 
 
+#: Where ``stored`` put the tables that are still in use.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a table below the shared folder and read it back.
 
@@ -58,4 +67,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = run_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def removed(table: DataFrame) -> None:
+    """Delete the files of a table that ``stored`` returned, once all that was made from it is stored."""
+    path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+    path.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
