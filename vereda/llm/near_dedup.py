@@ -173,39 +173,52 @@ def first_meetings(met: DataFrame) -> DataFrame:
 
 
 def apart(met: DataFrame, labels: DataFrame) -> DataFrame:
-    """The texts (``node``, ``label``) of bands that hold texts of several classes."""
+    """The texts (``node``) of bands that hold texts of several classes."""
     rows = met.join(labels, "node", "left").select("band", "node", F.coalesce("label", "node").alias("label"))
     mixed = rows.groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most")
-    return rows.join(mixed.select("band"), "band").select("node", "label").distinct()
+    return rows.join(mixed.select("band"), "band").select("node").distinct()
 
 
-def other_meetings(runs: DataFrame, similar: float) -> DataFrame:
-    """Pairs of texts of different classes, among them all that are similar.
+def come_early(share: float) -> Column:
+    """Whether a run and those after it are at least a share of the text's runs, or of their weight."""
+    return (F.col("runs_left") >= share * F.col("size") - 1e-6) | (F.col("weight_left") >= share * F.col("total") - 1e-6)
 
-    ``runs`` has a row for each different ``run`` of a text (``node``, ``label``),
-    with its ``weight`` and the text's number of runs ``size`` and their ``total``
-    weight.  Runs are put in order, the rarest first.  What two texts share lies
-    behind the first run that they share, so this run can't come late in either,
-    and in the lighter text it must come earlier still.  Runs that one text alone
-    holds come first and never meet, so texts that differ much have few left to
-    meet by, however many share a template.
+
+def early_runs(runs: DataFrame, similar: float) -> DataFrame:
+    """The runs by which texts that are similar are sure to meet.
+
+    ``runs`` has a row for each different ``run`` of a text (``node``), with its
+    ``weight`` and the text's number of runs ``size`` and their ``total`` weight.
+    Runs are put in order, the rarest first.  What two texts share lies behind
+    the first run that they share, so this run can't come late in either.  Runs
+    that one text alone holds come first and never meet, so texts that differ
+    much have few left to meet by, however many share a template.
     """
     held = runs.groupBy("run").agg(F.count("*").alias("texts")).where("texts > 1")
     behind = Window.partitionBy("node").orderBy(F.desc("texts"), "run")
     behind = behind.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = runs.join(held, "run").withColumns({"runs_left": F.count("*").over(behind), "weight_left": F.sum("weight").over(behind)})
+    return rows.where(come_early(similar)).drop("texts", "weight")
+
+
+def centre_meetings(early: DataFrame) -> DataFrame:
+    """Pairs of each text and, for each of its early runs, the text that has the least of its own."""
+    centres = early.groupBy("run").agg(F.max_by("node", F.struct(F.col("weight_left") / F.col("total"), "node")).alias("a"))
+    return early.join(centres, "run").where("a != node").select("a", F.col("node").alias("b")).distinct()
 
-    def early(share: float) -> Column:
-        return (F.col("runs_left") >= share * F.col("size") - 1e-6) | (F.col("weight_left") >= share * F.col("total") - 1e-6)
 
-    rows = stored(rows.where(early(similar)).drop("texts", "weight"), "early-runs")
+def other_meetings(early: DataFrame, similar: float) -> DataFrame:
+    """Pairs of texts of different classes (``label``), among them all that are similar.
+
+    In the lighter text of a pair the first run that both hold comes earlier still.
+    """
     least = similar / (1 + similar)
 
     def enough(left: str, whole: str) -> Column:
         return F.least(f"l.{left}", f"r.{left}") >= least * (F.col(f"l.{whole}") + F.col(f"r.{whole}")) - 1e-6
 
     met = (F.col("l.run") == F.col("r.run")) & (F.col("l.label") != F.col("r.label")) & (enough("runs_left", "size") | enough("weight_left", "total"))
-    pairs = rows.where(early(2 * least)).alias("l").join(rows.alias("r").hint("merge"), met)
+    pairs = early.where(come_early(2 * least)).alias("l").join(early.alias("r").hint("merge"), met)
     return pairs.select(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b")).distinct()
 
 
@@ -222,7 +235,8 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
 
     Equal texts are told by a hash and take part once.  Each text is first
     compared with one other of each of its bands, which joins most classes.  The
-    texts of bands that still hold several classes then meet by their rarest runs.
+    texts of bands that still hold several classes then meet by their rarest runs,
+    again first with one other for each, and then with all that are still apart.
     """
     key = row_key(F.col("doc_id"), F.col("text"))
     found = F.transform(words(F.lower("text")), lambda w: F.xxhash64(w))
@@ -286,8 +300,8 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
         left = compared.select(F.col("node").alias("a"), F.col("hashes").alias("left"))
         right = compared.select(F.col("node").alias("b"), F.col("hashes").alias("right"))
         # the words take far more memory than their files suggest, so they are never broadcast
-        joined = pairs.join(left.hint("merge"), "a").join(right.hint("merge"), "b")
-        links = stored(joined.where(alike("a", "b", "left", "right")).select("a", "b"), "similar-pairs")
+        both = pairs.join(left.hint("merge"), "a").join(right.hint("merge"), "b")
+        links = stored(both.where(alike("a", "b", "left", "right")).select("a", "b"), "similar-pairs")
         removed(compared)
         return links
 
@@ -298,14 +312,19 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
         runs, weight = (np.concatenate([np.zeros(0, kind), *column]) for kind, column in zip((np.uint64, float), zip(*made)))
         return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays([pa.array(runs.view(np.int64)), pa.array(weight)], ["run", "weight"]))
 
+    def joined(labels: DataFrame, links: DataFrame) -> DataFrame:
+        return classes(labels.select(F.col("node").alias("a"), F.col("label").alias("b")).union(links))
+
     labels = classes(linked(first_meetings(met)))
-    left = different.join(stored(apart(met, labels), "texts-apart"), "node").select("node", "label", weighed_runs("hashes").alias("runs"))
+    left = different.join(stored(apart(met, labels), "texts-apart"), "node").select("node", weighed_runs("hashes").alias("runs"))
     total = F.aggregate("runs", F.lit(0.0), lambda sum, r: sum + r["weight"])
-    left = left.select("node", "label", F.size("runs").alias("size"), total.alias("total"), F.explode("runs").alias("run"))
-    left = stored(left.select("node", "label", "size", "total", "run.*"), "runs-apart")
-    more = linked(other_meetings(left, similar))
+    left = left.select("node", F.size("runs").alias("size"), total.alias("total"), F.explode("runs").alias("run"))
+    left = stored(left.select("node", "size", "total", "run.*"), "runs-apart")
+    early = stored(early_runs(left, similar), "early-runs")
     removed(left)
-    labels = classes(labels.select(F.col("node").alias("a"), F.col("label").alias("b")).union(more))
+    labels = joined(labels, linked(centre_meetings(early)))
+    early = early.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    labels = joined(labels, linked(other_meetings(stored(early, "labelled-runs"), similar)))
     rows = named.join(labels, "node", "left").select("row_key", "doc_id", F.coalesce("label", "node").alias("label"))
     rows = stored(rows.distinct(), "classes-of-rows")
     heads = rows.groupBy("label").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("head"))
