@@ -59,10 +59,10 @@ class Encoder:
         pairs.sort()
         self.keys = np.array([k for k, _, _ in pairs] + [1 << 62], np.int64)
         self.costs = np.array([c for _, c, _ in pairs] + [NONE], np.float32)
-        self.merged = np.array([i for _, _, i in pairs] + [0], np.int64)
+        self.merged = np.array([i for _, _, i in pairs] + [0], np.int32)
         self.merges = {k: (c, i) for k, c, i in pairs}
         # a character that is no piece is kept as a negative number
-        self.letters = -np.arange(0x110000, dtype=np.int64) - 1
+        self.letters = -np.arange(0x110000, dtype=np.int32) - 1
         for piece, i in self.ids.items():
             if len(piece) == 1:
                 self.letters[ord(piece)] = i
@@ -159,31 +159,32 @@ class Encoder:
         place = np.arange(width)
         symbols[place >= lengths[:, None]] = END
         cost, merged = self.pairs(symbols[:, :-1], symbols[:, 1:])
-        done, rows = symbols.copy(), np.arange(len(chunks))
+        done, rows = np.full_like(symbols, END), np.arange(len(chunks))
         while len(rows):
-            best = cost.argmin(axis=1)
+            # with one symbol left there is no pair
+            best = cost.argmin(axis=1) if cost.shape[1] else np.zeros(len(rows), np.int64)
             line = np.arange(len(rows))
-            more = cost[line, best] < NONE
+            more = cost[line, best] < NONE if cost.shape[1] else np.zeros(len(rows), bool)
             if not more.all():
-                done[rows[~more]] = symbols[~more]
+                done[rows[~more], : symbols.shape[1]] = symbols[~more]
                 rows, symbols, cost, merged, best = rows[more], symbols[more], cost[more], merged[more], best[more]
                 line = np.arange(len(rows))
                 if not len(rows):
                     break
             symbols[line, best] = merged[line, best]
-            # close the gap that the right one of the pair leaves
-            moved = np.minimum(place + (place > best[:, None]), width - 1)
-            symbols = np.take_along_axis(symbols, moved, 1)
-            symbols[:, -1] = END
-            cost, merged = np.take_along_axis(cost, np.minimum(moved[:, :-1], width - 2), 1), np.take_along_axis(merged, np.minimum(moved[:, :-1], width - 2), 1)
-            cost[:, -1] = NONE
-            for left in (np.maximum(best - 1, 0), np.minimum(best, width - 2)):
-                cost[line, left], merged[line, left] = self.pairs(symbols[line, left], symbols[line, left + 1])
-        return [self.spelled(row[: row.index(END)] if row[-1] == END else row) for row in done.tolist()]
+            # close the gap that the right one of the pair leaves; every row is one symbol shorter then
+            behind = place[: symbols.shape[1] - 1] > best[:, None]
+            symbols = np.where(behind, symbols[:, 1:], symbols[:, :-1])
+            cost, merged = (np.where(behind[:, :-1], each[:, 1:], each[:, :-1]) for each in (cost, merged))
+            if last := cost.shape[1]:
+                for left in (np.maximum(best - 1, 0), np.minimum(best, last - 1)):
+                    cost[line, left], merged[line, left] = self.pairs(symbols[line, left], symbols[line, left + 1])
+        sizes, plain = (done < END).sum(axis=1).tolist(), (done.min(axis=1) >= 0).tolist()
+        return [tuple(row[:n]) if p else self.spelled(row[:n]) for row, n, p in zip(done.tolist(), sizes, plain)]
 
     def pairs(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The cost of merging each pair, infinite where it forms no piece, and the piece."""
-        key = np.where((left >= 0) & (right >= 0), left << 32 | right, -1)
+        key = np.where((left >= 0) & (right >= 0), left.astype(np.int64) << 32 | right, -1)
         at = np.searchsorted(self.keys, key)
         hit = self.keys[at] == key
         return np.where(hit, self.costs[at], NONE), self.merged[at]
@@ -205,8 +206,14 @@ def with_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     """
 
     @F.arrow_udf("struct<ids array<int>, decoded string>")
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = encoder(model_file)
+        for texts in batches:
+            yield encoded(own, texts)
+        # the worker lives on
+        own.known.clear()
+
+    def encoded(own: Encoder, texts: pa.Array) -> pa.Array:
         found, decoded = [], []
         texts = [text or "" for text in texts.to_pylist()]
         for n, (text, ids) in enumerate(zip(texts, own.encode_all(texts))):
