@@ -10,6 +10,8 @@ links of similar texts join them into classes.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -305,21 +307,21 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
         removed(compared)
         return links
 
-    @F.arrow_udf("array<struct<run bigint, weight double>>")
-    def weighed_runs(rows: pa.Array) -> pa.Array:
-        made = [weights.of(row.values.to_numpy(zero_copy_only=False)) for row in rows]
-        ends = pa.array(np.cumsum([0, *(len(runs) for runs, _ in made)]), pa.int32())
-        runs, weight = (np.concatenate([np.zeros(0, kind), *column]) for kind, column in zip((np.uint64, float), zip(*made)))
-        return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays([pa.array(runs.view(np.int64)), pa.array(weight)], ["run", "weight"]))
+    def weighed_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, row in zip(batch.column(0).to_pylist(), batch.column(1)):
+                runs, weight = weights.of(row.values.to_numpy(zero_copy_only=False))
+                same = [np.full(len(runs), x) for x in (node, len(runs), weight.sum())]
+                for at in range(0, len(runs), SLICE):
+                    columns = [x[at : at + SLICE] for x in (*same, runs.view(np.int64), weight.astype(float))]
+                    yield pa.record_batch(list(map(pa.array, columns)), ["node", "size", "total", "run", "weight"])
 
     def joined(labels: DataFrame, links: DataFrame) -> DataFrame:
         return classes(labels.select(F.col("node").alias("a"), F.col("label").alias("b")).union(links))
 
     labels = classes(linked(first_meetings(met)))
-    left = different.join(stored(apart(met, labels), "texts-apart"), "node").select("node", weighed_runs("hashes").alias("runs"))
-    total = F.aggregate("runs", F.lit(0.0), lambda sum, r: sum + r["weight"])
-    left = left.select("node", F.size("runs").alias("size"), total.alias("total"), F.explode("runs").alias("run"))
-    left = stored(left.select("node", "size", "total", "run.*"), "runs-apart")
+    left = different.join(stored(apart(met, labels), "texts-apart"), "node").select("node", "hashes")
+    left = stored(left.mapInArrow(weighed_runs, "node long, size long, total double, run long, weight double"), "runs-apart")
     early = stored(early_runs(left, similar), "early-runs")
     removed(left)
     labels = joined(labels, linked(centre_meetings(early)))
