@@ -30,6 +30,8 @@ COMMON = 0.01
 DRAWS = 1 << 12
 #: Runs of a text that are weighed at a time.
 SLICE = 1 << 10
+#: Runs that are passed to Spark at a time.
+ROWS = 1 << 15
 
 
 def shingles(hashes: np.ndarray) -> np.ndarray:
@@ -308,13 +310,19 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
         return links
 
     def weighed_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["node", "size", "total", "run", "weight"]
         for batch in batches:
+            held, rows = [], 0
             for node, row in zip(batch.column(0).to_pylist(), batch.column(1)):
                 runs, weight = weights.of(row.values.to_numpy(zero_copy_only=False))
                 same = [np.full(len(runs), x) for x in (node, len(runs), weight.sum())]
-                for at in range(0, len(runs), SLICE):
-                    columns = [x[at : at + SLICE] for x in (*same, runs.view(np.int64), weight.astype(float))]
-                    yield pa.record_batch(list(map(pa.array, columns)), ["node", "size", "total", "run", "weight"])
+                held.append((*same, runs.view(np.int64), weight.astype(float)))
+                rows += len(runs)
+                if rows >= ROWS:
+                    yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*held)], names)
+                    held, rows = [], 0
+            if held:
+                yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*held)], names)
 
     def joined(labels: DataFrame, links: DataFrame) -> DataFrame:
         return classes(labels.select(F.col("node").alias("a"), F.col("label").alias("b")).union(links))
