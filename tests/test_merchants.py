@@ -93,3 +93,11 @@ def test_planted_dependencies(spark, times):
     assert sorted(got) == plain_dependencies(rows, df.columns)
     assert ("shop", "city", times, 1 / 210) in got
     assert dependencies.dependencies(df.where("false")) == []
+
+
+def test_some_groups_give_a_lower_bound_of_broken_rows(spark):
+    df = spark.range(4000).selectExpr("id % 500 AS a", "id % 7 AS b", "id % 500 % 3 AS c")
+    rules = [(("a",), "b"), (("a",), "c"), (("b",), "c")]
+    whole, some = dependencies.broken_rows(df, rules), dependencies.broken_rows(df, rules, one_in=8)
+    assert whole[0] == 4000 - 500 * 2 and whole[1] == some[1] == 0
+    assert 0 < some[0] < whole[0] and some[2] <= whole[2]
