@@ -81,3 +81,13 @@ def test_phrases_of_labeled_reviews_equal_a_naive_scan(spark, sf0001):
         missed = sum(not any(k in texts[i] for k in known) for i in held)
         want.append((p, len(held), hits, missed, *(sum(v[0] in held and v[2] == lab for v in votes) for lab in ("positive", "negative"))))
     same_rows([tuple(r) for r in vocabulary.vocabulary_scan(spark, sf0001).collect()], want)
+
+
+def test_hits_stay_with_their_text_across_slices(spark):
+    texts = spark.range(2 * term_scan.SLICE_TEXTS + 50, numPartitions=1).selectExpr("id", "if(id % 5 = 0, NULL, concat('a', id, 'a')) AS text")
+    rows = term_scan.with_hits(texts, "text", ["a", "77"]).collect()
+    assert len(rows) == 2 * term_scan.SLICE_TEXTS + 50
+    for r in rows:
+        text = r.text or ""
+        want = {t: [i for i in range(len(text)) if text.startswith(t, i)] for t in ("a", "77") if t in text}
+        assert {h.term: h.starts for h in r.hits} == want

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 #: Terms that one automaton holds.
 BLOCK_TERMS = 200_000
+#: Texts whose hits are held as Python objects at a time; these take many times the room of an Arrow array.
+SLICE_TEXTS = 200
 HITS = pa.list_(pa.struct([("term", pa.string()), ("starts", pa.list_(pa.int32()))]))
 
 
@@ -34,14 +36,19 @@ def with_hits(texts: DataFrame, column: str, terms: list[str]) -> DataFrame:
             automaton.add_word(term, term)
         if held.value:
             automaton.make_automaton()
-        for batch in batches:
+
+        def hits(texts: pa.Array) -> pa.Array:
             rows = []
-            for text in batch.to_pylist():
+            for text in texts.to_pylist():
                 found: dict[str, list[int]] = {}
                 for end, term in automaton.iter(text) if text and held.value else ():
                     found.setdefault(term, []).append(end + 1 - len(term))
-                rows.append(list(found.items()))
-            yield pa.array([[{"term": t, "starts": s} for t, s in row] for row in rows], HITS)
+                rows.append(found.items())
+            return pa.array([[{"term": t, "starts": s} for t, s in row] for row in rows], HITS)
+
+        for batch in batches:
+            slices = [hits(batch.slice(at, SLICE_TEXTS)) for at in range(0, len(batch), SLICE_TEXTS)]
+            yield pa.concat_arrays(slices or [pa.array([], HITS)])
 
     return texts.withColumn("hits", find(column))
 
