@@ -322,6 +322,21 @@ def test_scores_equal_a_brute_force_model_of_triples(spark):
         assert math.isclose(r.score, want, rel_tol=1e-9)
 
 
+def test_stored_runs_of_words_take_five_bytes_and_are_found(spark, tmp_path):
+    import numpy as np
+
+    docs = spark.createDataFrame([(" ".join(f"w{k}" for k in range(3000)),)], "text string")
+    model = perplexity.learned(docs)
+    size = sum(len(np.load(f"{model.folder}/triple-single-{s}.npy", mmap_mode="r").tobytes()) for s in range(model.shards))
+    assert size == 5 * 3001
+    # the second and third key differ in their last bits only
+    keys = np.array([5, 1 << 20, (1 << 20) + 3, 1 << 39], np.uint64)
+    perplexity.save_keys(f"{tmp_path}/keys.npy", keys)
+    wanted = np.append(keys[::-1], np.uint64((1 << 20) + 4)) << perplexity.UNUSED_BITS
+    hit, at = perplexity.found_at(np.load(f"{tmp_path}/keys.npy"), wanted)
+    assert dict(zip(hit.tolist(), at.tolist())) == {0: 3, 1: 2, 2: 1, 3: 0}
+
+
 def test_permutation_is_one_to_one(spark):
     from pyspark.sql import functions as F
 

@@ -1,7 +1,7 @@
 """Scoring texts with an interpolated modified Kneser-Ney model of word triples.
 
-Spark counts the triples.  Each task reduces its texts to sorted arrays of hashes
-and counts, dealt out by hash into shards; one task merges each shard and writes
+Spark counts the triples.  Each task reduces its texts to arrays of different
+triples and their counts, dealt out by hash into shards; one task merges each shard and writes
 its arrays below the shared folder.  Workers map these files into memory to
 score texts, so a model larger than a worker's memory still works.
 
@@ -11,13 +11,14 @@ Most triples occur once; of these only the hashes are stored, without a count.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ from vereda.sources.tables import read_table
 #: The end of a text, which also stands before its first word.
 END = np.int64(7)
 #: Bytes of text for each shard of the counts.
-SHARD_BYTES = 8_000_000
+SHARD_BYTES = 12_000_000
 #: Words that are counted or scored at a time.
 SLICE = 1 << 20
 
@@ -36,10 +37,10 @@ SLICE = 1 << 20
 #: Of a word or pair as a context: the sum of the counts of what follows, and how
 #: many of these counts are one, two and more, of these three and four.
 COUNTED = ("count", "before", "total", "once", "twice", "more", "three", "four")
-CONTEXT = COUNTED[2:6]
-TRIPLE = np.dtype([("first", "<i8"), ("before", "<i8"), ("word", "<i8"), ("count", "<i8")])
-#: ``words`` is the length of the context: 1 for a word, 2 for the hash of a pair.
-STATS = np.dtype([("words", "<i8"), ("word", "<i8"), *((name, "<i8") for name in COUNTED)])
+#: Arrays that are dealt out; ``words`` is the length of the word runs that they tell of.
+DEALT = "shard int, words int, rows binary"
+#: Pairs and triples are told apart by the upper 40 bits of their hashes within a shard.
+UNUSED_BITS = np.uint64(24)
 
 
 def portions(rows: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -72,44 +73,91 @@ def last_but_one(words: np.ndarray) -> np.ndarray:
     return np.where(previous(words) == END, END, previous(previous(words)))
 
 
-def followers(rows: np.ndarray, counts: np.ndarray) -> None:
-    """Fill in what ``rows`` tell of a context, one row for each word that follows it."""
-    rows["total"], rows["more"] = counts, counts > 2
-    for name, n in (("once", 1), ("twice", 2), ("three", 3), ("four", 4)):
-        rows[name] = counts == n
+def followers(counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """What each word that follows a context adds to what is counted of the context."""
+    return counts, counts == 1, counts == 2, counts > 2, counts == 3, counts == 4
 
 
-def summed(rows: np.ndarray, keys: tuple[str, ...]) -> np.ndarray:
-    """Add up the rows that agree in ``keys``, and sort by them."""
-    rows = rows[np.lexsort([rows[k] for k in reversed(keys)])]
-    if not len(rows):
-        return rows
-    first = np.flatnonzero(np.concatenate([[True], np.logical_or.reduce([rows[k][1:] != rows[k][:-1] for k in keys])]))
-    out = rows[first].copy()
-    for name in set(rows.dtype.names) - set(keys):
-        out[name] = np.add.reduceat(rows[name], first)
-    return out
+def summed(keys: np.ndarray, columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys in order, and for each the sums of its ``columns``."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    sums = np.empty((len(columns), len(starts)), np.int64)
+    for k, column in enumerate(columns):
+        sums[k] = np.add.reduceat(column[order], starts, dtype=np.int64) if len(starts) else 0
+    return keys[starts], sums
 
 
-def packed(rows: np.ndarray) -> bytes:
-    """Rows as bytes, column by column, which compresses well: most counts are alike."""
-    return b"".join(rows[name].tobytes() for name in rows.dtype.names)
+def triple_counts(size: int, first: np.ndarray, before: np.ndarray, word: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The different triples of words numbered below ``size``, by their last two words, and their counts."""
+    pairs, pair = np.unique(before * size + word, return_inverse=True)
+    triples, count = summed(pair * size + first, [count])
+    pair, first = np.divmod(triples, size)
+    return first, *np.divmod(pairs[pair], size), count[0]
 
 
-def dealt(rows: np.ndarray, shard: np.ndarray) -> pa.RecordBatch:
-    """One row for each shard that has some of ``rows``, holding them as bytes."""
+def packed(*columns: np.ndarray) -> bytes:
+    """Arrays of any length in one compressed blob, each in the smallest type that holds it."""
+    lists = []
+    for c in columns:
+        values = pa.array(c.ravel().astype(np.min_scalar_type(c.max(initial=0))))
+        lists.append(pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values))
+    batch = pa.record_batch(lists, [str(k) for k in range(len(lists))])
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def unpacked(blob: pa.BinaryScalar) -> list[np.ndarray]:
+    return [c.values.to_numpy() for c in pa.ipc.open_stream(blob.as_buffer()).read_next_batch().columns]
+
+
+def distances(keys: np.ndarray) -> np.ndarray:
+    """From each of some sorted keys to the next, from 0 to the first: shorter numbers than the keys."""
+    return np.diff(keys, prepend=np.uint64(0))
+
+
+def groups(shard: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard that occurs, and where, in order."""
     order = np.argsort(shard, kind="stable")
     found, starts = np.unique(shard[order], return_index=True)
-    parts = np.split(rows[order], starts[1:]) if len(found) else []
-    return pa.record_batch([pa.array(found.astype(np.int32)), pa.array(map(packed, parts), pa.binary())], ["shard", "rows"])
+    return zip(found.tolist(), np.split(order, starts[1:]))
+
+
+def dealt(words: int, parts: Iterable[tuple[int, bytes]]) -> pa.RecordBatch:
+    shards, rows = zip(*parts) if (parts := list(parts)) else ((), ())
+    return pa.record_batch([pa.array(shards, pa.int32()), pa.array([words] * len(shards), pa.int32()), pa.array(rows, pa.binary())], ["shard", "words", "rows"])
+
 
+def packed_triples(words: np.ndarray, first: np.ndarray, before: np.ndarray, word: np.ndarray, count: np.ndarray) -> bytes:
+    """Triples of numbered ``words`` with the hashes of just these words, each once."""
+    used, at = np.unique(np.concatenate([first, before, word]), return_inverse=True)
+    return packed(distances(words[used]), *np.split(at, 3), count)
 
-def gathered(table: pa.Table, kind: np.dtype) -> np.ndarray:
-    blobs = [np.frombuffer(b.as_buffer(), np.int64).reshape(len(kind.names), -1) for b in table.column("rows")]
-    rows = np.empty(sum(b.shape[1] for b in blobs), kind)
-    for k, name in enumerate(kind.names):
-        np.concatenate([b[k] for b in blobs], out=rows[name])
-    return rows
+
+def gathered_triples(table: pa.Table) -> tuple[np.ndarray, ...]:
+    """The hashes of all words of packed triples, and the triples by the words' places among them."""
+    blobs = [unpacked(b) for b in table.column("rows")]
+    words, at = np.unique(np.concatenate([np.cumsum(b[0], dtype=np.uint64) for b in blobs]), return_inverse=True)
+    places = np.split(at, np.cumsum([len(b[0]) for b in blobs])[:-1])
+    first, before, word = (np.concatenate([place[b[k]] for place, b in zip(places, blobs)]) for k in (1, 2, 3))
+    return words, *triple_counts(len(words), first, before, word, np.concatenate([b[4] for b in blobs]))
+
+
+def packed_stats(keys: np.ndarray, stats: np.ndarray) -> bytes:
+    """Sorted keys and what is counted of each."""
+    return packed(distances(keys), stats)
+
+
+def gathered_stats(table: pa.Table, words: int, counted: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of packed stats of runs of so many ``words``, and the sums of what is counted of each."""
+    own = table.filter(pa.compute.equal(table.column("words"), words))
+    blobs = [unpacked(b) for b in own.column("rows")]
+    keys = np.concatenate([np.zeros(0, np.uint64), *(np.cumsum(b[0], dtype=np.uint64) for b in blobs)])
+    stats = np.concatenate([np.zeros((counted, 0), np.uint8), *(b[1].reshape(counted, -1) for b in blobs)], axis=1)
+    return summed(keys, stats)
 
 
 def save(path: str, array: np.ndarray) -> None:
@@ -120,14 +168,19 @@ def save(path: str, array: np.ndarray) -> None:
     os.replace(part, path)
 
 
+def save_keys(path: str, keys: np.ndarray) -> None:
+    """Write sorted 40-bit keys: the upper 32 bits of all, then the last 8 of all."""
+    save(path, np.concatenate([(keys >> np.uint64(8)).astype(np.uint32).view(np.uint8), keys.astype(np.uint8)]))
+
+
 def save_counts(folder: str, kind: str, shard: int, keys: np.ndarray, counts: np.ndarray) -> None:
-    """Write sorted keys and their counts, a row each; of those that begin with 1 only the keys."""
+    """Write 40-bit keys in order and their counts, a row each; of those that begin with 1 only the keys."""
     order = np.argsort(keys)
     keys, counts = keys[order], counts[order]
     often = counts[:, 0] > 1
-    save(f"{folder}/{kind}-single-{shard}.npy", keys[~often])
-    save(f"{folder}/{kind}s-{shard}.npy", keys[often])
-    save(f"{folder}/{kind}-counts-{shard}.npy", counts[often].astype(np.int64 if counts.max(initial=0) >> 31 else np.int32))
+    save_keys(f"{folder}/{kind}-single-{shard}.npy", keys[~often])
+    save_keys(f"{folder}/{kind}s-{shard}.npy", keys[often])
+    save(f"{folder}/{kind}-counts-{shard}.npy", counts[often].astype(np.min_scalar_type(counts.max(initial=0))))
 
 
 @dataclass(frozen=True)
@@ -167,50 +220,52 @@ def learned(texts: DataFrame) -> Model:
 
     def triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words, _ in portions(batch.column(0)):
-                rows = np.empty(len(words), TRIPLE)
-                rows["first"], rows["before"], rows["word"], rows["count"] = last_but_one(words), previous(words), words, 1
-                rows = summed(rows, ("before", "word", "first"))
-                yield dealt(rows, pair_hash(rows["before"], rows["word"]) % np.uint64(shards))
+            for hashes, _ in portions(batch.column(0)):
+                # runs are found among hashes, where ends are known, and counted by the numbers of their words
+                words, at = np.unique(hashes, return_inverse=True)
+                number = lambda found: np.searchsorted(words, found)
+                before = np.append(number(END), at[:-1])
+                first = np.where(before == number(END), number(END), np.append(number(END), before[:-1]))
+                rows = triple_counts(len(words), first, before, at, np.ones(len(at), np.uint8))
+                shard = pair_hash(words[rows[1]], words[rows[2]]) % np.uint64(shards)
+                yield dealt(3, ((s, packed_triples(words.view(np.uint64), *(c[own] for c in rows))) for s, own in groups(shard)))
 
     def merge_triples(table: pa.Table) -> pa.Table:
         shard = table.column("shard")[0].as_py()
-        rows = summed(gathered(table, TRIPLE), ("before", "word", "first"))
+        words, first, before, word, count = gathered_triples(table)
         os.makedirs(folder, exist_ok=True)
-        keys = pair_hash(rows["before"], rows["word"])
-        save_counts(folder, "triple", shard, pair_hash(rows["first"], keys), rows["count"][:, None])
-        starts = np.flatnonzero(np.concatenate([[True], (rows["before"][1:] != rows["before"][:-1]) | (rows["word"][1:] != rows["word"][:-1])]))
-        pairs, times = rows[starts], np.add.reduceat(rows["count"], starts)
+        keys = pair_hash(words[before], words[word])
+        save_counts(folder, "triple", shard, pair_hash(words[first], keys) >> UNUSED_BITS, count[:, None])
+        starts = np.flatnonzero(np.append(True, (before[1:] != before[:-1]) | (word[1:] != word[:-1])))
+        times, ahead, behind = np.add.reduceat(count, starts), before[starts], word[starts]
         # nothing but an end stands before an end, so there the pair itself is counted
-        kinds = np.where(pairs["before"] == END, times, np.diff(np.append(starts, len(rows))))
-        save_counts(folder, "pair", shard, keys[starts], kinds[:, None])
-        long = np.zeros(len(rows), STATS)
-        long["words"], long["word"] = 2, pair_hash(rows["first"], rows["before"]).view(np.int64)
-        followers(long, rows["count"])
-        short = np.zeros(2 * len(pairs), STATS)
-        short["words"] = 1
-        ahead, behind = short[: len(pairs)], short[len(pairs) :]
-        ahead["word"], behind["word"], behind["before"], behind["count"] = pairs["before"], pairs["word"], 1, times
-        followers(ahead, kinds)
-        stats = summed(np.concatenate([long, short]), ("words", "word"))
-        return pa.Table.from_batches([dealt(stats, stats["word"].astype(np.uint64) % np.uint64(shards))])
+        kinds = np.where(words[ahead] == np.uint64(END), times, np.diff(np.append(starts, len(count))))
+        save_counts(folder, "pair", shard, keys[starts] >> UNUSED_BITS, kinds[:, None])
+        del keys
+        contexts, stats = summed(pair_hash(words[first], words[before]), followers(count))
+        after_two = dealt(2, ((s, packed_stats(contexts[own] >> UNUSED_BITS, stats[:, own])) for s, own in groups(contexts % np.uint64(shards))))
+        total = lambda at, counts: np.bincount(at, counts, len(words)).astype(np.int64)
+        stats = np.stack([total(behind, times), total(behind, None), *(total(ahead, c) for c in followers(kinds))])
+        own = stats.any(axis=0)
+        words, stats = words[own], stats[:, own]
+        after_one = dealt(1, ((s, packed_stats(words[own], stats[:, own])) for s, own in groups(words % np.uint64(shards))))
+        return pa.Table.from_batches([after_two, after_one])
 
     def merge_stats(table: pa.Table) -> pa.Table:
         shard = table.column("shard")[0].as_py()
-        rows = summed(gathered(table, STATS), ("words", "word"))
-        pairs, rows = rows[rows["words"] == 2], rows[rows["words"] == 1]
-        save_counts(folder, "context", shard, pairs["word"].astype(np.uint64), np.stack([pairs[name] for name in CONTEXT], axis=1))
-        rows = rows[np.argsort(rows["word"].astype(np.uint64))]
-        save(f"{folder}/words-{shard}.npy", rows["word"].astype(np.uint64))
-        save(f"{folder}/word-counts-{shard}.npy", np.stack([rows[name] for name in COUNTED[:6]], axis=1))
-        many = lambda found: [int(found[name].sum()) for name in ("once", "twice", "three", "four")]
-        kinds = [int((rows["before"] == n).sum()) for n in (1, 2, 3, 4)]
-        sums = [len(rows), int(rows["count"].sum()), int(rows["before"].sum()), *many(pairs), *many(rows), *kinds, int((rows["before"] > 2).sum())]
+        contexts, after = gathered_stats(table, 2, len(COUNTED) - 2)
+        save_counts(folder, "context", shard, contexts, after[:4].T)
+        words, stats = gathered_stats(table, 1, len(COUNTED))
+        save(f"{folder}/words-{shard}.npy", words)
+        save(f"{folder}/word-counts-{shard}.npy", stats[:6].T)
+        many = lambda found: [int(found[COUNTED.index(name) - len(COUNTED)].sum()) for name in ("once", "twice", "three", "four")]
+        count, before = stats[:2]
+        kinds = [int((before == n).sum()) for n in (1, 2, 3, 4)]
+        sums = [len(words), int(count.sum()), int(before.sum()), *many(after), *many(stats), *kinds, int((before > 2).sum())]
         return pa.table({"sums": pa.array([sums], pa.list_(pa.int64()))})
 
-    blobs = "shard int, rows binary"
-    found = texts.select(model_hashes(F.col("text"))).mapInArrow(triples, blobs)
-    found = found.groupBy("shard").applyInArrow(merge_triples, blobs).groupBy("shard").applyInArrow(merge_stats, "sums array<bigint>")
+    found = texts.select(model_hashes(F.col("text"))).mapInArrow(triples, DEALT)
+    found = found.groupBy("shard").applyInArrow(merge_triples, DEALT).groupBy("shard").applyInArrow(merge_stats, "sums array<bigint>")
     # a few numbers for each shard
     sums = np.array([r[0] for r in found.collect()] or [[0] * 16]).sum(axis=0).tolist()
     distinct, total, types, more = *sums[:3], sums[15]
@@ -219,24 +274,44 @@ def learned(texts: DataFrame) -> Model:
     return Model(folder, shards, total, distinct, types, discounts(*sums[3:7]), discounts(*sums[7:11]), alone, spare)
 
 
-@lru_cache(maxsize=4096)
+@lru_cache(maxsize=8192)
 def mapped(path: str) -> np.ndarray | None:
     return np.load(path, mmap_mode="r") if os.path.exists(path) else None
 
 
+def found_at(stored: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``keys`` are ``stored``, as whole hashes or by ``save_keys``, and where."""
+    if stored.dtype == np.uint64:
+        at = np.minimum(np.searchsorted(stored, keys), len(stored) - 1)
+        hit = np.flatnonzero(stored[at] == keys)
+        return hit, at[hit]
+    size = len(stored) // 5
+    upper, last = stored[: 4 * size].view(np.uint32), stored[4 * size :]
+    keys = keys >> UNUSED_BITS
+    wanted, ending = (keys >> np.uint64(8)).astype(np.uint32), keys.astype(np.uint8)
+    at, left, hits = np.searchsorted(upper, wanted), np.arange(len(keys)), []
+    while len(left):
+        left = left[at[left] < size]
+        left = left[upper[at[left]] == wanted[left]]
+        same = last[at[left]] == ending[left]
+        hits.append(left[same])
+        # few keys share their upper bits with another
+        left = left[~same]
+        at[left] += 1
+    hit = np.concatenate([np.zeros(0, np.int64), *hits])
+    return hit, at[hit]
+
+
 def looked_up(model: Model, kind: str, keys: np.ndarray, single: tuple[int, ...], dealt_by: np.ndarray | None = None) -> np.ndarray:
     """The counts stored for each key, ``single`` for keys without counts, 0 where it has none."""
     found = np.zeros((len(keys), len(single)), np.int64)
-    shard = (keys if dealt_by is None else dealt_by) % np.uint64(model.shards)
-    for s in np.unique(shard).tolist():
-        own = np.flatnonzero(shard == s)
+    for s, own in groups((keys if dealt_by is None else dealt_by) % np.uint64(model.shards)):
         for name in (f"{kind}s", f"{kind}-single"):
             stored = mapped(f"{model.folder}/{name}-{s}.npy")
             if stored is None or not len(stored):
                 continue
-            at = np.minimum(np.searchsorted(stored, keys[own]), len(stored) - 1)
-            hit = stored[at] == keys[own]
-            found[own[hit]] = single if name.endswith("single") else mapped(f"{model.folder}/{kind}-counts-{s}.npy")[at[hit]]
+            hit, at = found_at(stored, keys[own])
+            found[own[hit]] = single if name.endswith("single") else mapped(f"{model.folder}/{kind}-counts-{s}.npy")[at]
     return found
 
 
