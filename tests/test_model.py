@@ -31,3 +31,19 @@ def test_model_mart_counts_are_exact(spark, sf001):
     for k, r in mart.items():
         assert r["total_transactions"] == exact[k]["total_transactions"]
         assert sum(r[f"{x}_sentiment_count"] for x in ("positive", "negative", "neutral", "mixed")) == r["total_transactions"]
+
+
+def test_only_features_that_vary_are_fitted(spark):
+    # the reviews are made up for the test
+    rows = [("muito bom", "positive"), ("muito ruim", "negative")] * 5
+    m = model.fit(spark.createDataFrame(rows, "review_text string, consensus_label string"))
+    assert next(s for s in m.stages if hasattr(s, "coefficientMatrix")).numFeatures == 4
+    seen = model.predict(m, spark.createDataFrame([("bom",), ("ruim",), (None,)], "review_text string"))
+    assert [r.predicted_label for r in seen.collect()][:2] == ["positive", "negative"]
+
+
+def test_equal_texts_get_the_most_frequent_label(spark):
+    # the reviews are made up for the test
+    rows = [("bom", "positive")] * 3 + [("bom", "negative")]
+    train = spark.createDataFrame(rows, "review_text string, consensus_label string")
+    assert {r.predicted_label for r in model.predict(model.fit(train), train).collect()} == {"positive"}

@@ -15,7 +15,7 @@ import logging
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IndexToString, NGram, RegexTokenizer, SQLTransformer, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, NGram, RegexTokenizer, SQLTransformer, StringIndexer, VarianceThresholdSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,17 +39,27 @@ def is_held_out(review_id) -> "F.Column":
     return F.col(review_id).rlike("[01]$") if isinstance(review_id, str) else review_id.rlike("[01]$")
 
 
-def training_pipeline(labels: list[str]) -> Pipeline:
+def term_features() -> Pipeline:
+    """Hashed terms of the text, and of these the ones that vary."""
     return Pipeline(
         stages=[
             SQLTransformer(statement="SELECT *, coalesce(review_text, '') AS _text FROM __THIS__"),
             RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
             NGram(n=2, inputCol="_tokens", outputCol="_bigrams"),
             SQLTransformer(statement="SELECT *, concat(_tokens, _bigrams) AS _terms FROM __THIS__"),
-            HashingTF(inputCol="_terms", outputCol="_features", numFeatures=HASH_FEATURES, binary=True),
+            HashingTF(inputCol="_terms", outputCol="_hashed", numFeatures=HASH_FEATURES, binary=True),
+            # A feature that never varies gets no weight, but each iteration would send its gradient to the driver.
+            VarianceThresholdSelector(featuresCol="_hashed", outputCol="_varying", varianceThreshold=0.0),
+        ]
+    )
+
+
+def classifier(labels: list[str], features: str) -> Pipeline:
+    return Pipeline(
+        stages=[
             LogisticRegression(
                 family="multinomial",
-                featuresCol="_features",
+                featuresCol=features,
                 labelCol="_label",
                 predictionCol="_prediction",
                 probabilityCol="_probability",
@@ -65,7 +75,12 @@ def training_pipeline(labels: list[str]) -> Pipeline:
 def fit(train: DataFrame) -> PipelineModel:
     """Fit on (review_text, consensus_label) rows."""
     indexer = StringIndexer(inputCol="consensus_label", outputCol="_label").fit(train)
-    return training_pipeline(list(indexer.labels)).fit(indexer.transform(train))
+    train = indexer.transform(train)
+    terms = term_features().fit(train)
+    # Where all texts are equal, nothing varies; the classifier still needs features.
+    features = "_varying" if terms.stages[-1].selectedFeatures else "_hashed"
+    fitted = classifier(list(indexer.labels), features).fit(terms.transform(train))
+    return PipelineModel([*terms.stages, *fitted.stages])
 
 
 def predict(model: PipelineModel, reviews: DataFrame) -> DataFrame:
