@@ -4,6 +4,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from vereda.plans import keyed
 
@@ -74,3 +75,18 @@ def test_a_later_load_never_replaces_a_stored_key(spark, landed, tmp_path):
 def test_equals_reference_sql(spark, sf001):
     got = [tuple(r) for r in keyed.keyed_layers_run(spark, sf001).collect()]
     same_rows(got, duck(sf001).sql(keyed.KEYED_LAYERS_RUN_SQL).fetchall())
+
+
+def test_a_load_reads_the_landed_rows_few_times(spark, landed, tmp_path):
+    layers = keyed.KeyedLayers(spark, str(tmp_path / "d"), "keyed_once")
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(name):
+        read.add(1)
+        return name
+
+    rows = landed[0].withColumn("merchant_name", counted.asNondeterministic()("merchant_name"))
+    layers.load(rows, "bronze_transactions", ("landed_at", "transaction_date", "transaction_amount", "merchant_name"))
+    assert layers.read("bronze_transactions").count() == 4
+    assert read.value <= 4 * landed[0].count()

@@ -13,6 +13,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vereda.session import run_dir
+from vereda.sources import files
+
 REPORT_DDL = "rule STRING, key_value STRING, content STRING, copies BIGINT"
 
 
@@ -38,12 +41,15 @@ def first_of_key(rows: DataFrame, key: str, order: Sequence[str]) -> tuple[DataF
     """One row per non-NULL key, the smallest in ``order`` (NULL lowest, NaN highest), and a report of the others.
 
     Full ties are broken by the remaining columns.  Only the rows of repeated keys
-    are compared in full.
+    are compared in full.  The first rows are written out, so that storing them and
+    reporting the others shuffles all rows once.
     """
     rest = [c for c in rows.columns if c not in (key, *order)]
     packed = F.struct(*order, *rest)
     keyed = rows.where(F.col(key).isNotNull())
-    first = keyed.groupBy(key).agg(F.min(packed).alias("_first"), F.count("*").alias("_rows"))
+    path = f"{run_dir(rows.sparkSession, 'first-of-key')}/first"
+    files.write_parquet(keyed.groupBy(key).agg(F.min(packed).alias("_first"), F.count("*").alias("_rows")), path)
+    first = rows.sparkSession.read.parquet(path)
     repeated = first.where("_rows > 1").select(F.col(key).alias("_key"), "_first")
     versions = keyed.join(repeated.select("_key"), F.col(key) == F.col("_key"), "left_semi").groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     versions = versions.join(repeated, F.col(key) == F.col("_key"))
