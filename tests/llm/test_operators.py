@@ -337,6 +337,43 @@ def test_stored_runs_of_words_take_five_bytes_and_are_found(spark, tmp_path):
     assert dict(zip(hit.tolist(), at.tolist())) == {0: 3, 1: 2, 2: 1, 3: 0}
 
 
+def test_rare_words_take_few_bytes_of_a_model(spark):
+    docs = spark.createDataFrame([(" ".join(f"w{k}" for k in range(3000)),)], "text string")
+    model = perplexity.learned(docs)
+    # a word's hash, place and counts, and once each the pair and the triple that it ends
+    assert sum(os.path.getsize(f"{model.folder}/{name}") for name in os.listdir(model.folder)) < 35 * 3001
+
+
+def test_starts_of_texts_are_told_from_a_repeated_frequent_word(spark):
+    import numpy as np
+
+    for texts in (["a a a a b"], ["a a a a b", "c", ""]):
+        model = perplexity.learned(spark.createDataFrame([(t,) for t in texts], "text string"))
+        start = np.array([perplexity.START])
+        assert perplexity.looked_up(model, "pair", start, (1, 1, 1, 0, 0), start).tolist() == [[0, len(texts), len(texts), 0, 0]]
+
+
+def test_numbers_are_dealt_out_in_few_bytes_and_come_back():
+    import numpy as np
+    import pyarrow as pa
+
+    numbers = np.minimum(np.random.default_rng(1).zipf(1.3, 20_000), 1 << 22)
+    columns = [numbers, np.zeros(0, np.uint64), np.array([1 << 40]), np.array([255, 256])]
+    blob = perplexity.packed(*columns)
+    assert all(np.array_equal(x, y) for x, y in zip(perplexity.unpacked(pa.scalar(blob, pa.binary())), columns, strict=True))
+    assert len(blob) < 1.8 * len(numbers)
+
+
+def test_words_are_hashed_without_white_space_and_with_small_letters():
+    import pyarrow as pa
+
+    texts = ["", None, " \t\n ", " Ab\x0bÀB\u00a0c\x0c\r\nx\x00 ", "ab Àb\u00a0C x\x00", "àb\u00a0c"]
+    hashes, sizes = perplexity.hashed(pa.array(texts))
+    assert sizes.tolist() == [1, 1, 1, 4, 4, 2]
+    assert hashes[3:7].tolist() == hashes[7:11].tolist() and hashes[6] == perplexity.END
+    assert len({*hashes.tolist()}) == 5
+
+
 def test_permutation_is_one_to_one(spark):
     from pyspark.sql import functions as F
 
