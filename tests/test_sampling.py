@@ -3,6 +3,7 @@
 import collections
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from vereda.operators import sampling
@@ -90,3 +91,41 @@ def test_synthetic_reviews(spark, tx):
     assert len({r.transaction_id for r in got if r.transaction_id.startswith("ORPHAN")}) == 3
     again = synthetic.synth_reviews_from(tx.repartition(3), seed=4)
     assert rows(again) == rows(out)
+
+
+def test_the_rows_with_the_smallest_draws_are_picked(spark, monkeypatch):
+    """Also where the last draw belongs to many copies of a row, or to NULL."""
+    monkeypatch.setattr(sampling, "FINAL_BIN_ROWS", 10)
+    ids = [(f"T{i}", i % 3) for i in range(300)] + [("T1", 1)] * 200 + [(None, None)] * 50
+    df = spark.createDataFrame(ids, "id STRING, part INT")
+    rank = F.row_number().over(Window.orderBy(sampling.draw(3, "test", F.col("id"), F.col("part")), F.col("id").asc_nulls_first(), F.col("part").asc_nulls_first()))
+    ranked = df.withColumn("rank", rank).collect()
+    for k in (0, 1, 9, 120, 350, 549, 550):
+        expected = collections.Counter((r.id, r.part, r.rank <= k) for r in ranked)
+        assert rows(sampling.pick_mask(df, k, 3, "test")) == expected
+    with pytest.raises(ValueError, match="cannot pick 551 rows from 550"):
+        sampling.pick_mask(df, 551, 3, "test")
+
+
+def test_synthetic_reviews_read_the_transactions_few_times(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(name):
+        read.add(1)
+        return name
+
+    # Made-up ids; some transactions are delivered twice.
+    ids = spark.range(1000).select(F.concat(F.lit("T"), F.col("id") % 900).alias("transaction_id"))
+    tx = ids.withColumn("transaction_id", counted.asNondeterministic()("transaction_id"))
+    out = synthetic.synth_reviews_from(tx, seed=4).collect()
+    assert len({r.review_id for r in out}) == len(out) == 700
+    assert read.value <= 8 * 1000
+
+
+def test_a_transaction_with_a_generated_key_is_an_error(spark):
+    tx = spark.createDataFrame([("T1",), ("ORPHAN-9-00002",), ("ORPHAN-9-00004",)], "transaction_id STRING")
+    rv = spark.createDataFrame([(f"R{i}", "T1", "x") for i in range(5)], "review_id STRING, transaction_id STRING, review_text STRING")
+    with pytest.raises(ValueError, match="collide"):
+        sampling.inject_orphan_keys(rv, tx, 3, 9)
+    assert sampling.inject_orphan_keys(rv, tx, 1, 9).where("transaction_id = 'ORPHAN-9-00001'").count() == 1

synth_reviews: draw and number the reviews once, and pick rows without splitting the input

Symptom: synth_reviews read its 2.4 million transactions 37 times over, and each injected defect doubled the plan before it.
Evidence: 88.8 million rows read, 245 MB shuffled and 85 exchanges in the plan for 1.68 million reviews; every exact pick was a union of two reads of its whole input.
Fix: A pick is now a filter on the exact k-th smallest draw, and only rows that share that draw are ranked. The numbered reviews are written out once before blank texts and orphan keys are injected, and the check for colliding keys only reads ids with the generated prefix.
Effect: at 1 GB of input CPU 2236 -> 392 s, shuffle 2.32 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 1.44 GB, longest task 23 -> 10 s, peak JVM execution memory of a task 235 -> 168 MB; at 6 GB of input CPU 15292 -> 1254 s, shuffle 17.94 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 27.96 -> 8.95 GB, longest task 44 -> 23 s, peak JVM execution memory of a task 570 -> 370 MB; with hot keys, at 1 GB of input CPU 2255 -> 388 s, shuffle 2.32 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 1.44 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 235 -> 168 MB.

@@ -6,10 +6,10 @@ ordered; identical copies share a draw, which does not change the resulting
 multiset.  ``rand(seed)`` would change with the partition layout.
 
 Exact-size selection needs the k-th smallest draw.  A bounded histogram of
-draws (``HISTOGRAM_BINS`` counts) is narrowed until the bin holding the k-th
-draw is small; only that bin is ranked.  Every row with a smaller draw is in,
-every row with a larger draw is out, and ties in the last bin are broken by
-the full row, so the selection is exact and repeatable.
+draws (``HISTOGRAM_BINS`` counts) is narrowed until the k-th draw is among the
+first few of its bin.  Every row with a smaller draw is in, every row with a
+larger draw is out, and rows that share the k-th draw are ranked by the full
+row, so the selection is exact and repeatable.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 DRAW_BITS = 52
 DRAW_RANGE = float(1 << DRAW_BITS)
 HISTOGRAM_BINS = 4096
-# The last bin is ranked by a window once it holds at most this many rows.
-FINAL_BIN_ROWS = 5_000
+# The k-th draw is looked up once it is among so many first draws of its bin.
+FINAL_BIN_ROWS = 1_000
 
 
 def draw(seed: int, purpose: str, *cols: Column) -> Column:
@@ -39,72 +39,75 @@ def _row_cols(df: DataFrame) -> list[Column]:
     return [F.col(c) for c in df.columns]
 
 
-def _threshold(hashed: DataFrame, k: int) -> tuple[int, int, int]:
-    """(lo, hi, below): the k-th smallest draw lies in [lo, hi] and ``below`` rows are under lo.
+def _threshold(hashed: DataFrame, k: int) -> tuple[int, int, bool]:
+    """The k-th smallest draw, how many of the k rows have it, and whether further rows have it too.
 
     Each round counts rows per bin of the current range (a small aggregate
     brought to the driver) and keeps the bin holding the k-th draw.
     """
-    lo, hi, below = 0, (1 << DRAW_BITS) - 1, 0
-    while True:
+    lo, hi, below, held = 0, (1 << DRAW_BITS) - 1, 0, 0
+    while k - below > FINAL_BIN_ROWS and lo < hi:
         inside = hashed.where((F.col("_h") >= lo) & (F.col("_h") <= hi))
-        span = hi - lo + 1
-        width = max(1, -(-span // HISTOGRAM_BINS))
+        width = max(1, -(-(hi - lo + 1) // HISTOGRAM_BINS))
         counts = (
             inside.groupBy(((F.col("_h") - F.lit(lo)) / F.lit(width)).cast("long").alias("_b"))
             .agg(F.count(F.lit(1)).alias("_c"))
             .collect()
         )
-        bins = sorted((r["_b"], r["_c"]) for r in counts)
-        total = sum(c for _, c in bins)
-        if total <= FINAL_BIN_ROWS or width == 1:
-            return lo, hi, below
-        run = below
-        for b, c in bins:
-            if run + c >= k:
+        for b, held in sorted((r["_b"], r["_c"]) for r in counts):
+            if below + held >= k:
                 lo, hi = lo + b * width, min(hi, lo + (b + 1) * width - 1)
-                below = run
                 break
-            run += c
+            below += held
+        else:
+            raise ValueError(f"cannot pick {k} rows from {below}")
+    need = k - below
+    if need > FINAL_BIN_ROWS:
+        return lo, need, held > need
+    inside = hashed.where((F.col("_h") >= lo) & (F.col("_h") <= hi))
+    draws = [r["_h"] for r in inside.select("_h").orderBy("_h").limit(need + 1).collect()]
+    if len(draws) < need:
+        raise ValueError(f"cannot pick {k} rows from {len(draws)}")
+    cut = draws[need - 1]
+    return cut, draws[:need].count(cut), draws[need:] == [cut]
 
 
 def _with_draw(df: DataFrame, seed: int, purpose: str) -> DataFrame:
     return df.withColumn("_h", draw(seed, purpose, *_row_cols(df)))
 
 
-def pick_mask(df: DataFrame, k: int, seed: int, purpose: str, rows: int | None = None) -> DataFrame:
+def pick_mask(df: DataFrame, k: int, seed: int, purpose: str) -> DataFrame:
     """``df`` with a boolean ``_pick`` that is true on exactly k rows, chosen by seed.
 
     Rows are equally likely to be picked; copies of a row are interchangeable.
-    ``rows`` is the number of rows, where the caller has counted them.
     """
     if k < 0:
         raise ValueError("k must not be negative")
     hashed = _with_draw(df, seed, purpose)
     if k == 0:
         return hashed.withColumn("_pick", F.lit(False)).drop("_h")
-    n = df.count() if rows is None else rows
-    if n < k:
-        raise ValueError(f"cannot pick {k} rows from {n}")
-    lo, hi, below = _threshold(hashed, k)
-    need = k - below
-    # Only rows of the last bin are ranked; their window spans at most FINAL_BIN_ROWS rows.
-    edge = hashed.where((F.col("_h") >= lo) & (F.col("_h") <= hi))
-    rank = F.row_number().over(Window.orderBy("_h", *[F.col(c).asc_nulls_first() for c in df.columns]))
-    edge_ranked = edge.withColumn("_pick", rank <= need)
-    rest = hashed.where((F.col("_h") < lo) | (F.col("_h") > hi)).withColumn("_pick", F.col("_h") < lo)
-    return rest.unionByName(edge_ranked).drop("_h")
+    cut, tied, more = _threshold(hashed, k)
+    if not more:
+        return hashed.withColumn("_pick", F.col("_h") <= cut).drop("_h")
+    # Only some of the rows that share the last draw are picked, so these are ranked.
+    rank = F.row_number().over(Window.orderBy(*[F.col(c).asc_nulls_first() for c in df.columns]))
+    ranked = hashed.where(F.col("_h") == cut).withColumn("_pick", rank <= tied)
+    rest = hashed.where(F.col("_h") != cut).withColumn("_pick", F.col("_h") < cut)
+    return rest.unionByName(ranked).drop("_h")
 
 
-def sample_exact(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Exactly ``floor(n * fraction)`` rows without replacement (the product in double precision)."""
+def sample_exact(df: DataFrame, fraction: float, seed: int, rows: int | None = None) -> DataFrame:
+    """Exactly ``floor(n * fraction)`` rows without replacement (the product in double precision).
+
+    ``rows`` is the number of rows, where the caller has counted them.
+    """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
-    n = df.count()
+    n = df.count() if rows is None else rows
     k = int(float(n) * float(fraction))
     if k == n:
         return df
-    return pick_mask(df, k, seed, "sample", rows=n).where(F.col("_pick")).drop("_pick")
+    return pick_mask(df, k, seed, "sample").where(F.col("_pick")).drop("_pick")
 
 
 def inject(df: DataFrame, column: str, value: Column, k: int, seed: int, purpose: str) -> DataFrame:
@@ -150,17 +153,21 @@ def inject_orphan_keys(reviews: DataFrame, transactions: DataFrame, k: int = 3,
     New keys carry a prefix outside the id format, the seed and a rank among the
     picked rows; a check against the transactions guarantees none exists there.
     """
+
+    def orphan_key(number: Column) -> Column:
+        return F.format_string("ORPHAN-%d-%05d", F.lit(int(seed)), number)
+
+    new = transactions.sparkSession.range(1, k + 1).select(orphan_key(F.col("id")).alias("transaction_id"))
+    # The scan skips files and row groups that hold no id with this prefix.
+    alike = transactions.select("transaction_id").where(F.col("transaction_id").startswith(f"ORPHAN-{int(seed)}-"))
+    if not alike.join(new, "transaction_id", "left_semi").isEmpty():
+        raise ValueError("generated orphan keys collide with transaction ids")
     marked = pick_mask(reviews, k, seed, "orphan_key").withColumn(
         "_h", draw(seed, "orphan_key:id", *_row_cols(reviews))
     )
     rank = F.row_number().over(Window.orderBy("_h", *[F.col(c).asc_nulls_first() for c in reviews.columns]))
     # Only the k picked rows are ranked.
-    picked = marked.where(F.col("_pick")).withColumn(
-        "transaction_id", F.format_string("ORPHAN-%d-%05d", F.lit(int(seed)), rank)
-    )
-    clash = picked.join(transactions.select("transaction_id"), "transaction_id", "left_semi")
-    if not clash.isEmpty():
-        raise ValueError("generated orphan keys collide with transaction ids")
+    picked = marked.where(F.col("_pick")).withColumn("transaction_id", orphan_key(rank))
     kept = marked.where(~F.col("_pick"))
     return kept.unionByName(picked).select(*reviews.columns)
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vereda.operators import sampling
-from vereda.sources import tables
+from vereda.sources import files, tables
 
 # Default texts of synthetic reviews: good, bad, mixed and neutral ones.
 DEFAULT_REVIEW_TEXTS = (
@@ -46,8 +46,9 @@ def synth_reviews_from(
     ``REV`` followed by at least 5 digits, in the order of the seeded draw.
     """
     ids = transactions.select("transaction_id")
-    picked = sampling.sample_exact(ids, fraction, seed)
-    m = int(float(ids.count()) * float(fraction))
+    n = ids.count()
+    picked = sampling.sample_exact(ids, fraction, seed, rows=n)
+    m = int(float(n) * float(fraction))
     numbered = sampling.dense_index(picked, seed, "review_id", m)
     pool = F.array(*[F.lit(t) for t in texts])
     u = sampling.uniform(seed, "review_text", F.col("transaction_id"), F.col("index"))
@@ -56,7 +57,8 @@ def synth_reviews_from(
         "transaction_id",
         F.element_at(pool, (F.floor(u * F.lit(len(texts))) + F.lit(1)).cast("int")).alias("review_text"),
     )
-    reviews = sampling.inject_blank_text(reviews, blanks, seed)
+    # Each injection reads the reviews more than once, so they are drawn and numbered once.
+    reviews = sampling.inject_blank_text(files.staged(reviews, "synthetic-reviews"), blanks, seed)
     return sampling.inject_orphan_keys(reviews, ids, orphans, seed)
 
 
